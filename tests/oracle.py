@@ -40,7 +40,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.12g}")
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
@@ -50,8 +50,20 @@ def _norm(v):
     return v
 
 
+def _coarse(x):
+    return float(f"{x:.6g}") if isinstance(x, float) else x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _coarse(x) if x is not None else 0) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def normalize(rows):
@@ -64,4 +76,4 @@ def assert_same_bag(spark_df, data_dir: str, sql: str):
     want = normalize(duck_rows(data_dir, sql, columns))
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference: spark {g} vs duckdb {w}"
+        assert _same(g, w), f"first difference: spark {g} vs duckdb {w}"

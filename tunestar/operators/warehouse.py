@@ -85,7 +85,7 @@ class Warehouse:
             self.create_table(spec)
 
     def exists(self, spec: TableSpec) -> bool:
-        return self.spark.catalog.tableExists(spec.name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{spec.name}")
 
     def table(self, spec: TableSpec | str) -> DataFrame:
         return self.spark.table(self.qualified(spec))
