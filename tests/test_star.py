@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_bag, duck_rows, sql_text
-from tunestar.plans import catalog, matching, profiles, quality, star
+from tunestar.plans import catalog, matching, profiles, quality, staging, star
 
 JOBS = {
     "build_songplay": star.build_songplay,
@@ -31,6 +31,7 @@ JOBS = {
     "enriched_plays": profiles.enriched_plays,
     "plays_by_gender_level": profiles.plays_by_gender_level,
     "duplicate_events": quality.duplicate_events,
+    "load_status_by_file": staging.load_status_by_file,
 }
 
 
