@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_bag, duck_rows, sql_text
-from tunestar.plans import catalog, matching, profiles, quality, staging, star
+from tunestar.plans import catalog, maintenance, matching, profiles, quality, staging, star
 
 JOBS = {
     "build_songplay": star.build_songplay,
@@ -32,6 +32,11 @@ JOBS = {
     "plays_by_gender_level": profiles.plays_by_gender_level,
     "duplicate_events": quality.duplicate_events,
     "load_status_by_file": staging.load_status_by_file,
+    "songplay_ids_across_appends": maintenance.songplay_ids_across_appends,
+    "merge_plays_idempotent": maintenance.merge_plays_idempotent,
+    "reload_day_idempotent": maintenance.reload_day_idempotent,
+    "export_star_partitioned": maintenance.export_star_partitioned,
+    "erase_user": maintenance.erase_user,
 }
 
 
@@ -47,6 +52,10 @@ REQUIRED = {
     "build_song": ["song_id", "title", "artist_id", "duration"],
     "build_artist": ["artist_id", "name"],
     "build_time": ["start_time"],
+    "songplay_ids_across_appends": FACT_REQUIRED,
+    "reload_day_idempotent": FACT_REQUIRED,
+    "export_star_partitioned": FACT_REQUIRED,
+    "merge_plays_idempotent": ["start_time", "user_id", "level", "song_id", "artist_id", "session_id"],
 }
 
 
@@ -78,3 +87,26 @@ def test_songplay_ids_are_unique(spark, small_dir):
     row = fact.agg(F.count("*").alias("n"), F.count_distinct("songplay_id").alias("d"),
                    F.min("songplay_id").alias("lo")).first()
     assert row["n"] == row["d"] and row["lo"] >= 0
+
+
+def test_second_append_ids_exceed_first(spark, small_dir):
+    table = maintenance.songplay_ids_across_appends(spark, small_dir)
+    rows = table.select("songplay_id", "start_time").collect()
+    cut = __import__("datetime").datetime(2018, 12, 1)
+    first = [r[0] for r in rows if r[1] < cut]
+    second = [r[0] for r in rows if r[1] >= cut]
+    assert len(set(first + second)) == len(rows)
+    if first and second:
+        assert min(second) > max(first)
+
+
+def test_merge_is_idempotent(spark, small_dir):
+    from tunestar.operators.warehouse import Warehouse
+    from tunestar.sources.tables import activity_log, song_catalog
+    wh = Warehouse.fresh(spark, "merge_twice")
+    candidates = maintenance.merge_candidates(activity_log(spark, small_dir), song_catalog(spark, small_dir))
+    maintenance.merge_plays(wh, candidates)
+    once = wh.count(maintenance.MERGED_PLAYS)
+    maintenance.merge_plays(wh, candidates.limit(5))
+    maintenance.merge_plays(wh, candidates)
+    assert wh.count(maintenance.MERGED_PLAYS) == once
