@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tunestar.functions.numbers import listener_id
 from tunestar.operators.keys import with_dense_ids
 from tunestar.plans import models
 
@@ -30,7 +31,7 @@ def test_recommendations_are_unplayed(spark, small_dir):
     plays = (spark.read.parquet(os.path.join(small_dir, "activity_log.parquet"))
              .where("page = 'NextSong'").select(F.col("song").alias("title"), "userId"))
     catalog = spark.read.parquet(os.path.join(small_dir, "song_catalog.parquet")).select("title", "song_id")
-    played = plays.join(catalog, "title").select(F.col("userId").cast("int").alias("user_id"), "song_id")
+    played = plays.join(catalog, "title").select(listener_id("userId").alias("user_id"), "song_id")
     assert recs.join(played, ["user_id", "song_id"]).count() == 0
 
 
