@@ -16,8 +16,21 @@ def _col(c) -> Column:
 def int_text(c, type_name: str = "int") -> Column:
     """Integer value of text; null when the text is null, not an integer with an
     optional zero fraction, or out of range for ``type_name``."""
-    digits = F.regexp_extract(_col(c), _INT_TEXT, 1)
-    return F.when(digits != "", digits.try_cast(type_name))
+    # No match extracts "", which try_cast turns into NULL.
+    return F.regexp_extract(_col(c), _INT_TEXT, 1).try_cast(type_name)
+
+
+# A decimal number in exponent notation ("1.5E12"), as JSON parsers print doubles.
+_EXP_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+\s*$"
+
+
+def json_int(c, type_name: str = "int") -> Column:
+    """Integer value of a JSON number or text: like ``int_text``, and also
+    exponent notation whose value is a whole number ("1.5E3" is 1500)."""
+    c = _col(c)
+    exact = F.when(c.rlike(_EXP_TEXT), c.try_cast("decimal(38,10)"))
+    whole = F.when(exact == F.floor(exact), exact.try_cast(type_name))
+    return F.coalesce(int_text(c, type_name), whole)
 
 
 def int_text_is_bad(c, type_name: str = "int") -> Column:

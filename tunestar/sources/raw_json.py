@@ -1,8 +1,9 @@
 """Raw JSON records: parse, map keys to typed columns, and classify each record.
 
 A record is one text value (a log line or a song document). It is parsed once
-into a VARIANT with ``try_parse_json``; keys are matched to columns by exact,
-case-sensitive name and missing keys give NULL. Text that is empty or only
+with ``from_json`` into a struct of text fields (numbers keep their JSON text,
+nested values their JSON); keys are matched to columns by exact,
+case-sensitive name, missing keys give NULL and extra keys are ignored. Text that is empty or only
 white space is NULL before conversion. Integers accept a zero fraction only,
 and a value that cannot be converted marks the record ``bad_value``. A record
 that is not exactly one JSON object is ``not_json``.
@@ -15,8 +16,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tunestar.functions.numbers import int_text
+from tunestar.functions.numbers import json_int
 from tunestar.functions.text import blank_to_null
 
 NOT_JSON = "not_json"
@@ -40,16 +42,15 @@ SONG_FIELD_TYPES = [
 ]
 
 
-def _field_text(variant: Column, name: str) -> Column:
-    path = "$['" + name.replace("'", "\\'") + "']"
-    return blank_to_null(F.try_variant_get(variant, path, "string"))
+# Field that receives the text of a record the JSON parser cannot read.
+_CORRUPT = "__unparsed_record"
 
 
 def _convert(text: Column, type_name: str) -> Column:
     if type_name == "string":
         return text
     if type_name in ("int", "bigint"):
-        return int_text(text, type_name)
+        return json_int(text, type_name)
     if type_name == "double":
         return text.try_cast("double")
     if type_name.startswith("decimal"):
@@ -61,24 +62,30 @@ def _convert(text: Column, type_name: str) -> Column:
 def parse_records(df: DataFrame, text_col: str, fields: list[tuple[str, str]]) -> DataFrame:
     """Add one typed column per field and ``_status`` (ok, not_json, bad_value).
 
-    ``_bad_fields`` lists the fields that could not be converted.
+    ``_bad_fields`` lists the fields that could not be converted. Each step is
+    its own projection over the previous one's columns, so every field is
+    extracted and converted once per record.
     """
     text = F.col(text_col)
-    parsed = df.withColumn("_v", F.try_parse_json(text))
-    is_object = parsed["_v"].isNotNull() & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
-    raw = {name: _field_text(F.col("_v"), name) for name, _ in fields}
-    typed = {name: _convert(raw[name], t) for name, t in fields}
-    bad = [F.when(raw[name].isNotNull() & typed[name].isNull(), F.lit(name))
+    keep = [F.col(c) for c in df.columns]
+    schema = StructType([StructField(name, StringType()) for name, _ in fields] + [StructField(_CORRUPT, StringType())])
+    record = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    parsed = df.select(*keep, record.alias("_j"),
+                       (text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")).alias("_braced"))
+    is_object = F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull() & F.col("_braced")
+    texts = parsed.select(*keep, F.coalesce(is_object, F.lit(False)).alias("_obj"),
+                          *[blank_to_null(F.col("_j").getField(name)).alias(f"_t_{name}") for name, _ in fields])
+    typed = texts.select(*keep, "_obj", *[F.col(f"_t_{name}") for name, t in fields if t != "string"],
+                         *[_convert(F.col(f"_t_{name}"), t).alias(name) for name, t in fields])
+    bad = [F.when(F.col(f"_t_{name}").isNotNull() & F.col(name).isNull(), F.lit(name))
            for name, t in fields if t != "string"]
-    out = parsed.select(
-        *[F.col(c) for c in df.columns],
-        *[F.when(is_object, typed[name]).alias(name) for name, _ in fields],
-        F.when(is_object, F.array_compact(F.array(*bad))).alias("_bad_fields"),
-        is_object.alias("_is_object"))
-    status = (F.when(~F.col("_is_object"), F.lit(NOT_JSON))
+    out = typed.select(
+        *keep, *[F.when(F.col("_obj"), F.col(name)).alias(name) for name, _ in fields],
+        F.when(F.col("_obj"), F.array_compact(F.array(*bad))).alias("_bad_fields"), "_obj")
+    status = (F.when(~F.col("_obj"), F.lit(NOT_JSON))
               .when(F.size("_bad_fields") > 0, F.lit(BAD_VALUE))
               .otherwise(F.lit(OK)))
-    return out.withColumn("_status", status).drop("_is_object")
+    return out.withColumn("_status", status).drop("_obj")
 
 
 def parse_log_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
