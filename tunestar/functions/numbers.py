@@ -16,8 +16,10 @@ def _col(c) -> Column:
 def int_text(c, type_name: str = "int") -> Column:
     """Integer value of text; null when the text is null, not an integer with an
     optional zero fraction, or out of range for ``type_name``."""
-    # No match extracts "", which try_cast turns into NULL.
-    return F.regexp_extract(_col(c), _INT_TEXT, 1).try_cast(type_name)
+    c = _col(c)
+    # Plain integers take the cast; only other text pays for the pattern, where
+    # no match extracts "", which try_cast turns into NULL.
+    return F.coalesce(c.try_cast(type_name), F.regexp_extract(c, _INT_TEXT, 1).try_cast(type_name))
 
 
 # A decimal number in exponent notation ("1.5E12"), as JSON parsers print doubles.

@@ -2,8 +2,13 @@
 
 Two strings within k edits share a string obtained from each by deleting at
 most k characters. Candidates are the pairs sharing such a deletion variant;
-only they get an exact Levenshtein distance. Variants are built with Spark
-higher-order functions, so the work stays in the JVM.
+only they get an exact Levenshtein distance.
+
+Variants are generated with ``explode(sequence(...))`` over deletion
+positions, which runs in generated code. Their number grows with the square
+of the string length, so the distinct strings are first spread over a fixed
+number of partitions (adaptive execution would otherwise merge the small
+distinct set into one task before this expansion).
 """
 
 from __future__ import annotations
@@ -12,21 +17,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _deletions(s: Column) -> Column:
-    """All strings made by deleting one character of ``s``."""
-    return F.transform(
-        F.when(F.length(s) > 0, F.sequence(F.lit(1), F.length(s))).otherwise(F.array().cast("array<int>")),
-        lambda i: F.concat(F.substr(s, F.lit(1), i - 1), F.substr(s, i + 1)))
+def _two_deletions(df: DataFrame, text: str) -> DataFrame:
+    """Rows of ``df`` with ``_v``: the text with up to two characters deleted.
+
+    Positions are 1-based; i = 0 means no first deletion and j = 0 no
+    deletion at all, so (0, 0) is the text itself, (0, j) deletes j, and
+    (i, j) with i < j deletes both.
+    """
+    s = F.col(text)
+    n = F.length(s)
+    with_i = df.withColumn("_i", F.explode(F.sequence(F.lit(0), n)))
+    with_j = with_i.withColumn("_j", F.explode(F.sequence(F.col("_i"), n)))
+    i, j = F.col("_i"), F.col("_j")
+    kept = with_j.where((j > i) | (j == 0))
+    variant = F.when(j == 0, s).otherwise(F.concat(
+        F.when(i > 0, F.substr(s, F.lit(1), i - 1)).otherwise(F.lit("")),
+        F.substr(s, i + 1, j - i - 1),
+        F.substr(s, j + 1)))
+    return kept.withColumn("_v", variant).drop("_i", "_j")
+
+
+def _one_deletion(df: DataFrame, text: str) -> DataFrame:
+    s = F.col(text)
+    with_j = df.withColumn("_j", F.explode(F.sequence(F.lit(0), F.length(s))))
+    j = F.col("_j")
+    variant = F.when(j == 0, s).otherwise(F.concat(F.substr(s, F.lit(1), j - 1), F.substr(s, j + 1)))
+    return with_j.withColumn("_v", variant).drop("_j")
 
 
-def deletion_variants(s: Column, k: int) -> Column:
-    """``s`` and every string made by deleting up to ``k`` of its characters."""
-    level = F.array(s)
-    variants = level
-    for _ in range(k):
-        level = F.array_distinct(F.flatten(F.transform(level, _deletions)))
-        variants = F.array_union(variants, level)
-    return variants
+def deletion_variants(df: DataFrame, text: str, k: int) -> DataFrame:
+    """Distinct rows of ``df`` with ``_v``, each way of deleting up to ``k``
+    characters (k is 1 or 2) from ``text``."""
+    if k == 1:
+        return _one_deletion(df, text).distinct()
+    if k == 2:
+        return _two_deletions(df, text).distinct()
+    raise ValueError("edit distance bound must be 1 or 2")
 
 
 def nearest_within(queries: DataFrame, q_key: str, q_norm: str, targets: DataFrame, t_key: str, t_norm: str,
@@ -36,8 +62,12 @@ def nearest_within(queries: DataFrame, q_key: str, q_norm: str, targets: DataFra
 
     Returns q_key, t_key and ``distance`` for queries with a match.
     """
-    qv = queries.select(q_key, q_norm, F.explode(deletion_variants(F.col(q_norm), max_distance)).alias("_v"))
-    tv = targets.select(t_key, t_norm, F.explode(deletion_variants(F.col(t_norm), max_distance)).alias("_v"))
+    spark = queries.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    q = queries.select(q_key, q_norm).repartition(parts, q_key)
+    t = targets.select(t_key, t_norm).repartition(parts, t_key)
+    qv = deletion_variants(q, q_norm, max_distance)
+    tv = deletion_variants(t, t_norm, max_distance)
     pairs = qv.join(tv, "_v").select(q_key, q_norm, t_key, t_norm).distinct()
     near = (pairs.where(F.abs(F.length(q_norm) - F.length(t_norm)) <= max_distance)
             .withColumn("distance", F.levenshtein(F.col(q_norm), F.col(t_norm), max_distance))

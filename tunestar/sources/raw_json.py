@@ -62,7 +62,7 @@ def _convert(text: Column, type_name: str) -> Column:
 def parse_records(df: DataFrame, text_col: str, fields: list[tuple[str, str]]) -> DataFrame:
     """Add one typed column per field and ``_status`` (ok, not_json, bad_value).
 
-    ``_bad_fields`` lists the fields that could not be converted. Each step is
+    ``_bad_fields`` names the fields that could not be converted, comma-separated. Each step is
     its own projection over the previous one's columns, so every field is
     extracted and converted once per record.
     """
@@ -81,9 +81,9 @@ def parse_records(df: DataFrame, text_col: str, fields: list[tuple[str, str]]) -
            for name, t in fields if t != "string"]
     out = typed.select(
         *keep, *[F.when(F.col("_obj"), F.col(name)).alias(name) for name, _ in fields],
-        F.when(F.col("_obj"), F.array_compact(F.array(*bad))).alias("_bad_fields"), "_obj")
+        F.when(F.col("_obj"), F.concat_ws(",", *bad)).alias("_bad_fields"), "_obj")
     status = (F.when(~F.col("_obj"), F.lit(NOT_JSON))
-              .when(F.size("_bad_fields") > 0, F.lit(BAD_VALUE))
+              .when(F.col("_bad_fields") != "", F.lit(BAD_VALUE))
               .otherwise(F.lit(OK)))
     return out.withColumn("_status", status).drop("_obj")
 
