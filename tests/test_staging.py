@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tunestar.operators.warehouse import Warehouse
 from tunestar.plans import pipeline, staging
 from tunestar.sources.raw_json import (
-    EVENT_FIELD_TYPES, SONG_FIELD_TYPES, parse_log_lines, parse_song_docs, read_log_files, read_song_files,
+    EVENT_FIELD_TYPES, SONG_FIELD_TYPES, parse_log_lines, parse_records_by_paths, parse_song_docs, read_log_files,
+    read_song_files,
 )
 from tunestar.specs import STAGING_EVENTS, STAGING_SONGS
 
@@ -217,3 +218,14 @@ def test_pipeline_appends_and_stops_at_first_failure(spark):
     assert failed.failed_step == "artist"
     counts = {r["table_name"]: r["row_count"] for r in failed.counts.collect()}
     assert counts["song"] == 4 and counts["artist"] == 0 and counts["time"] == 0
+
+
+def test_json_paths_mapping(spark):
+    # Made-up records whose keys differ from the column names.
+    fields = [("userId", "int"), ("level", "string"), ("ts", "bigint")]
+    paths = ["$.user.id", "$['Level']", "$.when"]
+    df = spark.createDataFrame([('{"user": {"id": "7.0"}, "Level": "paid", "when": 12}',),
+                                ('{"user": {"id": "x"}}',), ('{"user"',)], "line string")
+    rows = [r.asDict() for r in parse_records_by_paths(df, "line", fields, paths).collect()]
+    assert [r["_status"] for r in rows] == ["ok", "bad_value", "not_json"]
+    assert (rows[0]["userId"], rows[0]["level"], rows[0]["ts"]) == (7, "paid", 12)

@@ -28,6 +28,12 @@ def plays(events: DataFrame) -> DataFrame:
     return events.where(F.col("page") == PLAY_PAGE)
 
 
+def join_on_title(play_rows: DataFrame, songs: DataFrame) -> DataFrame:
+    """Many-to-many inner equi-join of plays (``song``) with catalog records
+    (``title``); NULL titles never match."""
+    return play_rows.join(songs.withColumnRenamed("title", "song"), "song")
+
+
 def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
     """One fact row per pair of a play and a catalog record with an equal title.
 
@@ -41,8 +47,8 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
         epoch_ms_to_second("ts").alias("start_time"),
         F.col("userId").alias("user_id"), "level", "sessionId", "location", "userAgent",
         F.col("song"))
-    s = songs.select(F.col("title").alias("song"), "song_id", "artist_id")
-    return p.join(s, "song").select(
+    s = songs.select("title", "song_id", "artist_id")
+    return join_on_title(p, s).select(
         "start_time", "user_id", "level", "song_id", "artist_id",
         F.col("sessionId").alias("session_id"), "location",
         F.col("userAgent").alias("user_agent"))
@@ -74,13 +80,18 @@ def time_rows(events: DataFrame, weekday: str = "day_of_month", with_week_year:
     are derived, so the shuffle key is one timestamp column. Partial
     aggregation on the map side keeps the shuffle to distinct seconds.
     """
-    seconds = events.select(epoch_ms_to_second("ts").alias("start_time")).distinct()
+    seconds = distinct_start_times(events)
     cols = [F.col("start_time"), *calendar_columns("start_time", weekday)]
     if with_week_year:
         cols.append(_iso_week_year(F.col("start_time")).alias("week_year"))
     return seconds.select(cols)
 
 
+def distinct_start_times(events: DataFrame) -> DataFrame:
+    """Distinct event seconds (``ts div 1000`` after the epoch) as ``start_time``."""
+    return events.select(epoch_ms_to_second("ts").alias("start_time")).distinct()
+
+
 def _iso_week_year(t):
     # The ISO week-numbering year is the calendar year of the week's Thursday.
     thursday = F.date_add(F.to_date(t), 4 - ((F.dayofweek(t) + 5) % 7 + 1))

@@ -88,6 +88,28 @@ def parse_records(df: DataFrame, text_col: str, fields: list[tuple[str, str]]) -
     return out.withColumn("_status", status).drop("_obj")
 
 
+def parse_records_by_paths(df: DataFrame, text_col: str, fields: list[tuple[str, str]],
+                           paths: list[str]) -> DataFrame:
+    """Like ``parse_records``, but field i takes the value at JSONPath ``paths[i]``
+    (for example ``$['userId']`` or ``$.user.id``), as a JSONPaths mapping file
+    lists them. The record is parsed once into a VARIANT and each path is
+    looked up in it.
+    """
+    if len(paths) != len(fields):
+        raise ValueError(f"{len(paths)} paths for {len(fields)} fields")
+    text = F.col(text_col)
+    keep = [F.col(c) for c in df.columns]
+    parsed = df.select(*keep, F.try_parse_json(text).alias("_v"),
+                       (text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")).alias("_braced"))
+    as_text = parsed.select(*keep, F.to_json(F.struct(*[
+        F.try_variant_get(F.col("_v"), path, "string").alias(name) for (name, _), path in zip(fields, paths)]))
+        .alias("_mapped"), (F.col("_v").isNotNull() & F.col("_braced")).alias("_ok"))
+    # Re-read the mapped fields as one flat object, then apply the usual rules.
+    flat = parse_records(as_text, "_mapped", fields)
+    return (flat.withColumn("_status", F.when(~F.col("_ok"), F.lit(NOT_JSON)).otherwise(F.col("_status")))
+            .drop("_mapped", "_ok"))
+
+
 def parse_log_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """Log lines with the 18 activity fields typed as staging_events declares."""
     return parse_records(lines, text_col, EVENT_FIELD_TYPES)
