@@ -23,9 +23,11 @@ def strict_int(c: str, type_name: str = "int") -> Column:
     return F.when(bad, F.raise_error(F.lit(f"{BAD_VALUE_MARK}: {c}"))).otherwise(int_text(F.col(c), type_name))
 
 
-def blanks_to_null(df: DataFrame) -> DataFrame:
-    """Every text column with empty or whitespace-only values as NULL."""
-    return df.select([blank_to_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType)
+def blanks_to_null(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every text column with empty or whitespace-only values as NULL, except
+    the columns in ``keep``."""
+    return df.select([blank_to_null(F.col(f.name)).alias(f.name)
+                      if isinstance(f.dataType, StringType) and f.name not in keep
                       else F.col(f.name) for f in df.schema.fields])
 
 
@@ -33,8 +35,11 @@ def clean_events(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Activity rows as typed events: blanks NULL, ``userId`` an int.
 
     Other columns keep their names and values; ``registration`` stays as sent.
+    ``page`` is only ever compared with exact page names, where blank text and
+    NULL behave alike, so it is left as sent: a page filter then stays a plain
+    column predicate that reaches the Parquet scan.
     """
-    cleaned = blanks_to_null(raw)
+    cleaned = blanks_to_null(raw, keep=("page",))
     uid = strict_int("userId") if strict else int_text(F.col("userId"), "int")
     return cleaned.withColumn("userId", uid)
 
