@@ -8,7 +8,11 @@ Variants are generated with ``explode(sequence(...))`` over deletion
 positions, which runs in generated code. Their number grows with the square
 of the string length, so the distinct strings are first spread over a fixed
 number of partitions (adaptive execution would otherwise merge the small
-distinct set into one task before this expansion).
+distinct set into one task before this expansion). The planner sizes an
+``explode`` by its input, so it would take the variant sets for broadcast
+candidates; the variant join is therefore hinted to a sort-merge join, which
+also lets adaptive execution split hot variants. Only keys travel through
+that join; the strings are attached to the distinct candidate pairs after.
 """
 
 from __future__ import annotations
@@ -46,12 +50,12 @@ def _one_deletion(df: DataFrame, text: str) -> DataFrame:
 
 
 def deletion_variants(df: DataFrame, text: str, k: int) -> DataFrame:
-    """Distinct rows of ``df`` with ``_v``, each way of deleting up to ``k``
-    characters (k is 1 or 2) from ``text``."""
+    """Rows of ``df`` with ``_v``, each way of deleting up to ``k`` characters
+    (k is 1 or 2) from ``text``. Repeated letters give repeated variants."""
     if k == 1:
-        return _one_deletion(df, text).distinct()
+        return _one_deletion(df, text)
     if k == 2:
-        return _two_deletions(df, text).distinct()
+        return _two_deletions(df, text)
     raise ValueError("edit distance bound must be 1 or 2")
 
 
@@ -66,9 +70,10 @@ def nearest_within(queries: DataFrame, q_key: str, q_norm: str, targets: DataFra
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     q = queries.select(q_key, q_norm).repartition(parts, q_key)
     t = targets.select(t_key, t_norm).repartition(parts, t_key)
-    qv = deletion_variants(q, q_norm, max_distance)
-    tv = deletion_variants(t, t_norm, max_distance)
-    pairs = qv.join(tv, "_v").select(q_key, q_norm, t_key, t_norm).distinct()
+    qv = deletion_variants(q, q_norm, max_distance).select(q_key, "_v")
+    tv = deletion_variants(t, t_norm, max_distance).select(t_key, "_v")
+    keys = qv.join(tv.hint("merge"), "_v").select(q_key, t_key).distinct()
+    pairs = keys.join(queries.select(q_key, q_norm), q_key).join(targets.select(t_key, t_norm), t_key)
     near = (pairs.where(F.abs(F.length(q_norm) - F.length(t_norm)) <= max_distance)
             .withColumn("distance", F.levenshtein(F.col(q_norm), F.col(t_norm), max_distance))
             .where((F.col("distance") >= 0) & (F.col("distance") <= max_distance)))
