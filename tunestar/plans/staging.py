@@ -98,19 +98,21 @@ def load_staging_songs(spark: SparkSession, data_dir: str, warehouse: Warehouse
     return _after_load(wh, STAGING_SONGS, lambda: stage_songs(wh, song_docs(spark, data_dir)))
 
 
-def _split_once(parsed: DataFrame, reason: Column):
-    """Checkpoint the classified records so staging and quarantine are two
-    reads of one stored classification (each record lands in exactly one)."""
-    from tunestar.session import checkpoint_root
-    checkpoint_root(parsed.sparkSession)
-    return parsed.withColumn("_reason", reason).checkpoint(eager=True)
+def _classified(parsed: DataFrame, reason: Column) -> DataFrame:
+    """Records with ``_reason``, NULL for records to stage.
+
+    The reason is a pure function of the record's text, so the staging write
+    and the quarantine write each classify the input themselves and every
+    record still lands in exactly one of them, with no stored copy between.
+    """
+    return parsed.withColumn("_reason", reason)
 
 
 def load_events_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stage good log lines and quarantine the rest with a reason; returns the quarantine."""
     wh = warehouse or Warehouse.fresh(spark, "load_events_quarantine")
     parsed = parse_log_lines(log_lines(spark, data_dir))
-    classified = _split_once(parsed, F.when(F.col("_status") != OK, F.col("_status")))
+    classified = _classified(parsed, F.when(F.col("_status") != OK, F.col("_status")))
     wh.append(classified.where(F.col("_reason").isNull()), STAGING_EVENTS)
     wh.append(classified.where(F.col("_reason").isNotNull())
               .select("file", "line_no", F.col("_reason").alias("reason"), "line"), EVENT_QUARANTINE)
@@ -126,7 +128,7 @@ def load_songs_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehou
         missing = missing | F.col(c).isNull()
     reason = (F.when(F.col("_status") != OK, F.col("_status"))
               .when(missing, F.lit(MISSING_REQUIRED)))
-    classified = _split_once(parsed, reason)
+    classified = _classified(parsed, reason)
     wh.append(classified.where(F.col("_reason").isNull()), STAGING_SONGS)
     wh.append(classified.where(F.col("_reason").isNotNull())
               .select("path", F.col("_reason").alias("reason"), "body"), SONG_QUARANTINE)
