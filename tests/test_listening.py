@@ -9,7 +9,7 @@ REPORTS = [
     "daily_active_users", "plays_by_hour_level", "page_counts_daily", "location_plays",
     "user_agent_platform", "listening_time_daily", "error_rate_daily", "user_listening_summary",
     "session_summary", "repeat_listens", "churned_users", "new_listeners_daily", "retention_cohorts",
-    "listening_streaks", "sessionize_by_gap", "user_level_history", "upgrade_funnel",
+    "listening_streaks", "sessionize_by_gap", "user_level_history", "upgrade_funnel", "session_funnel",
 ]
 
 

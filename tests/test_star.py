@@ -38,6 +38,7 @@ JOBS = {
     "export_star_partitioned": maintenance.export_star_partitioned,
     "erase_user": maintenance.erase_user,
     "column_profile": quality.column_profile,
+    "artist_retention_monthly": matching.artist_retention_monthly,
     "required_column_violations": quality.required_column_violations,
 }
 

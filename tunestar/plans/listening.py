@@ -219,3 +219,31 @@ def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("visitors"),
                 _count_if(F.col("last_submit") >= F.col("first_visit")).alias("converted")))
     return agg.withColumn("conversion_rate", F.col("converted") / F.col("visitors"))
+
+
+# Funnel stages of a logged session, in order, with the pages that reach each.
+FUNNEL_STAGES = [
+    (1, "active", None),
+    (2, "played", ["NextSong"]),
+    (3, "engaged", ["Thumbs Up", "Add to Playlist", "Add Friend"]),
+    (4, "upgraded", ["Submit Upgrade"]),
+]
+
+
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many logged sessions reach each engagement stage: any event, a
+    play, an engagement action (thumbs up, playlist, friend), an upgrade.
+
+    A session reaches a stage when it has any of the stage's pages, whatever
+    the earlier stages. One aggregation per session, then one over sessions.
+    """
+    rows = raw_events(spark, data_dir).where(F.col("sessionId").isNotNull())
+    flags = [F.max(F.lit(True) if pages is None else F.col("page").isin(pages)).alias(name)
+             for _, name, pages in FUNNEL_STAGES]
+    per_session = rows.groupBy("sessionId").agg(*flags)
+    totals = per_session.agg(*[F.count(F.when(F.col(name), F.lit(1))).alias(name) for _, name, _ in FUNNEL_STAGES])
+    stages = F.explode(F.array(*[
+        F.struct(F.lit(order).alias("stage_order"), F.lit(name).alias("stage"), F.col(name).alias("sessions"))
+        for order, name, _ in FUNNEL_STAGES]))
+    out = totals.select(F.col("active").alias("_all"), stages.alias("s"))
+    return out.select("s.*", (F.col("s.sessions") / F.col("_all")).alias("share"))
