@@ -40,15 +40,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
     The cluster names it in ``spark.checkpoint.dir``. When it is unset (a local
-    session), a folder under the session's warehouse location is used and set
-    as the checkpoint folder, so ``DataFrame.checkpoint`` works as well.
+    session), a folder under the session's warehouse location is used. The
+    context's checkpoint folder is set to it if it has none, so
+    ``DataFrame.checkpoint`` works as well.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_tunestar_checkpoints"
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
