@@ -4,9 +4,11 @@ An append conforms rows to the table spec (columns by name, cast to the declared
 types), adds the identity column, guards required columns and applies the
 table's layout before one write job:
 
-* a distribution key becomes Parquet bucketing (``CLUSTERED BY``), with rows
-  hash-partitioned on the key so each task writes whole buckets; later joins
-  and aggregations on that key need no exchange;
+* a distribution key becomes Parquet bucketing (``CLUSTERED BY``); rows are
+  rebalanced on the key into one partition per bucket, and adaptive
+  execution splits a bucket that is too large (one key holding a large share
+  of the rows) over several tasks, each writing its own file of that bucket.
+  Later joins and aggregations on the key need no exchange;
 * a sort key becomes ``SORTED BY`` in bucketed tables, and otherwise a range
   partitioning plus a sort within partitions, so Parquet min/max statistics
   skip files and row groups.
@@ -114,7 +116,7 @@ class Warehouse:
         required-column guards."""
         rows = self.conform(df, spec)
         if spec.distribute_by:
-            rows = rows.repartition(self.buckets, spec.distribute_by)
+            rows = rows.hint("rebalance", self.buckets, spec.distribute_by)
         elif spec.sort_by:
             rows = rows.repartitionByRange(spec.sort_by).sortWithinPartitions(spec.sort_by)
         if spec.identity:
