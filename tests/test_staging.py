@@ -20,7 +20,7 @@ from tunestar.sources.raw_json import (
     EVENT_FIELD_TYPES, SONG_FIELD_TYPES, parse_log_lines, parse_records_by_paths, parse_song_docs, read_log_files,
     read_song_files,
 )
-from tunestar.specs import STAGING_EVENTS, STAGING_SONGS
+from tunestar.specs import STAGING_EVENTS
 
 INT_RANGE = {"int": (-2**31, 2**31 - 1), "bigint": (-2**63, 2**63 - 1)}
 INT_TEXT = re.compile(r"^\s*([+-]?[0-9]+)(?:\.0*)?\s*$")
