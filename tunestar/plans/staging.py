@@ -100,7 +100,11 @@ def load_staging_songs(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 def _split_once(parsed: DataFrame, reason: Column):
     """Checkpoint the classified records so staging and quarantine are two
-    reads of one stored classification (each record lands in exactly one)."""
+    reads of one stored classification (each record lands in exactly one).
+
+    Parsing is the costly part of a load; storing its result once and reading
+    it twice is cheaper than parsing the raw records for each write.
+    """
     from tunestar.session import checkpoint_root
     checkpoint_root(parsed.sparkSession)
     return parsed.withColumn("_reason", reason).checkpoint(eager=True)
