@@ -40,6 +40,7 @@ def test_bucket_files_are_sorted(spark, small_dir):
 
 def test_rejected_write_leaves_table_unchanged(spark):
     wh = Warehouse.fresh(spark, "layout_reject")
+    # A made-up catalog record, then a copy missing its title.
     good = spark.createDataFrame([("S1", "T", "A1", 2001, 1.0)], "song_id string, title string, artist_id string, "
                                                                  "year int, duration double")
     wh.append(good, SONG)

@@ -141,6 +141,7 @@ def test_edge_records(spark):
 
 
 def test_strict_load_writes_nothing_on_a_bad_line(spark):
+    # Made-up log lines; the last one has a user id that is not a number.
     good = '{"userId": "1", "ts": 1, "sessionId": 3, "level": "free", "page": "Home"}'
     df = spark.createDataFrame([("f", 1, good), ("f", 2, good), ("f", 3, '{"userId": "x"}')],
                                "file string, line_no int, line string")
