@@ -16,8 +16,7 @@ from tunestar.functions.times import epoch_ms_to_time, month_label, utc_date
 from tunestar.operators.ordered import gap_sessions, value_runs
 from tunestar.plans.common import is_play, listener_rows, raw_events, with_listener
 
-# Pages that mark a listener's cancellation.
-CANCEL_PAGE = "Cancel"
+# Pages that mark a cancellation and an upgrade.
 CANCEL_CONFIRMED_PAGE = "Cancellation Confirmation"
 UPGRADE_PAGE = "Upgrade"
 SUBMIT_UPGRADE_PAGE = "Submit Upgrade"
