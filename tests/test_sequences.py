@@ -46,3 +46,12 @@ def test_pagerank_matches_power_iteration(spark, request, folder):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for song, rank in want.items():
         assert abs(got[song] - rank) <= 1e-4 * rank, song
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_salted_listeners_give_the_same_similarity(spark, request, monkeypatch, folder):
+    """With tiny salt groups every listener's artists are split across tasks;
+    the result must not change."""
+    data_dir = request.getfixturevalue(folder)
+    monkeypatch.setattr(sequences, "ARTISTS_PER_SALT", 3)
+    assert_same_bag(sequences.artist_similarity(spark, data_dir), data_dir, sql_text("artist_similarity"))
