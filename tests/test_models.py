@@ -38,6 +38,12 @@ def test_recommendations_are_unplayed(spark, small_dir):
     catalog = spark.read.parquet(os.path.join(small_dir, "song_catalog.parquet")).select("title", "song_id")
     played = plays.join(catalog, "title").select(listener_id("userId").alias("user_id"), "song_id")
     assert recs.join(played, ["user_id", "song_id"]).count() == 0
+    songs = played.select("song_id").distinct().count()
+    per_user = {r["user_id"]: r["n"] for r in played.distinct().groupBy("user_id").agg(F.count("*").alias("n")).collect()}
+    got = {r["user_id"]: r["c"] for r in recs.groupBy("user_id").agg(F.count("*").alias("c")).collect()}
+    for user, n in per_user.items():
+        if user is not None:
+            assert got.get(user, 0) == min(10, songs - n), user
 
 
 def test_segments_cover_every_listener(spark, small_dir):
