@@ -49,10 +49,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    tokens = Tokenizer(spark)
-    encoded = docs.select("doc_id", "lang", "source", "text", tokens.encode(F.col("text")).alias("ids"))
+    encoded = Tokenizer(spark).tokenize(docs.select("doc_id", "lang", "source", "text"))
     return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids",
-                          (tokens.decode(F.col("ids")) == F.coalesce("text", F.lit(""))).alias("lossless"))
+                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
 
 
 STAGES = [

@@ -13,19 +13,27 @@ from __future__ import annotations
 import heapq
 import json
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from tunestar.llm import textscan
+from tunestar.llm.columns import col
+
+# Words of at most this many bytes are merged as rows of a matrix.
+SHORT = 512
 # How byte-level BPE cuts text into words.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-SHORT = 512
-REMEMBERED = 1_000_000
+# Words whose tokens a worker remembers before it starts afresh.
+REMEMBERED = 300_000
 _NONE = np.int32(2 ** 31 - 1)
 
 
@@ -148,8 +156,8 @@ class Encoder:
         short = order[:np.searchsorted(sizes[order], SHORT, side="right")]
         first = 0
         while first < len(short):
-            # rows of similar length, about a million cells at a time
-            last = min(len(short), first + max(1, (1 << 20) // int(sizes[short[min(len(short) - 1, first + 4096)]] + 1)), first + 4096)
+            # rows of similar length, about 2**18 cells at a time
+            last = min(len(short), first + max(1, (1 << 18) // int(sizes[short[min(len(short) - 1, first + 4096)]] + 1)), first + 4096)
             rows = short[first:last]
             for k, ids in zip(rows.tolist(), self._merge_short([raw[k] for k in rows.tolist()])):
                 found[k] = ids
@@ -261,18 +269,8 @@ def _encoder(key: str, shared) -> Encoder:
     return _ENCODERS[key]
 
 
-def _parts(sizes: np.ndarray, limit: int = 2 << 20):
-    """Ranges of rows of at most ``limit`` in total size, or one row if that is larger."""
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    first = 0
-    while first < len(sizes):
-        last = max(first + 1, int(np.searchsorted(ends, ends[first] + limit, side="right")) - 1)
-        yield first, last
-        first = last
-
-
 class Tokenizer:
-    """Column functions for one tokenizer file, which only the Spark driver reads.
+    """Encodes and decodes columns with one tokenizer file, which only the Spark driver reads.
 
     ``path`` may be left out if TOKENIZER_DIR names the folder of the files.
     """
@@ -281,21 +279,30 @@ class Tokenizer:
         self.path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
         self.shared = spark.sparkContext.broadcast(load_vocabulary(self.path))
 
-    def encode(self, text: Column) -> Column:
-        """Token ids of a text; null counts as empty. Special tokens in a text get their id."""
-        key, shared = self.path, self.shared
-
-        @F.arrow_udf("array<int>")
-        def encoded(texts: pa.Array) -> pa.Array:
-            encoder, found, counts = _encoder(key, shared), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-            sizes = np.diff(np.frombuffer(texts.cast(pa.large_string()).buffers()[1], np.int64)[:len(texts) + 1 + texts.offset][texts.offset:])
-            for first, last in _parts(sizes):
-                ids, offsets = encoder.encode([t or "" for t in texts[first:last].to_pylist()])
-                found.append(ids)
-                counts.append(offsets[1:] + counts[-1][-1])
-            return pa.ListArray.from_arrays(pa.array(np.concatenate(counts), pa.int32()), pa.array(np.concatenate(found)))
+    def tokenize(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
+        """Add ``ids``, the token ids of a text, and ``decoded``, the text that they stand for.
 
-        return encoded(text)
+        They replace columns of those names. Null counts as an empty text. The
+        string of a special token in a text gets that token's id.
+        """
+        kept = [c for c in docs.columns if c not in ("ids", "decoded")]
+        key, shared = self.path, self.shared
+        place = kept.index(text_col)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            encoder = _encoder(key, shared)
+            for batch in batches:
+                sizes = pc.binary_length(batch.column(place)).fill_null(0).to_numpy(zero_copy_only=False)
+                for first, last in textscan.parts(sizes):
+                    part = batch.slice(first, last - first)
+                    ids, offsets = encoder.encode([t or "" for t in part.column(place).to_pylist()])
+                    added = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)),
+                             pa.array(encoder.decode(ids, offsets), pa.string())]
+                    yield pa.RecordBatch.from_arrays([*part.columns, *added], [*part.schema.names, "ids", "decoded"])
+
+        fields = [docs.schema[c] for c in kept]
+        schema = StructType([*fields, StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
+        return docs.select(*[col(c) for c in kept]).mapInArrow(run, schema)
 
     def decode(self, ids: Column) -> Column:
         """Text of token ids; null counts as no ids."""
@@ -304,9 +311,9 @@ class Tokenizer:
         @F.arrow_udf("string")
         def decoded(tokens: pa.Array) -> pa.Array:
             encoder, out = _encoder(key, shared), []
-            sizes = tokens.value_lengths().fill_null(0).to_numpy()
-            for first, last in _parts(sizes, 1 << 20):
-                flat = tokens[first:last].flatten().to_numpy(zero_copy_only=False)
+            sizes = pc.list_value_length(tokens).fill_null(0).to_numpy(zero_copy_only=False)
+            for first, last in textscan.parts(sizes):
+                flat = tokens[first:last].flatten().fill_null(-1).to_numpy(zero_copy_only=False)
                 out += encoder.decode(flat, np.concatenate([[0], np.cumsum(sizes[first:last])]))
             return pa.array(out, pa.string())
 

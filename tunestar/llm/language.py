@@ -27,7 +27,7 @@ from tunestar.llm.columns import col
 ORDER = 4
 UNKNOWN = "und"
 # Labelled texts that each language is learned from, at most about this many.
-SAMPLE = 1500
+SAMPLE = 400
 # A text counts as a language's if it needs at most this much more per letter
 # than the calibration text of that language that needs the most.
 SLACK = 1.15
@@ -165,6 +165,11 @@ class Identifier:
 
     def bits_per_letter(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Parts of a batch: cross-entropy by text and language, and letters by text."""
+        sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
+        for first, last in textscan.parts(sizes):
+            yield from self._bits(texts[first:last])
+
+    def _bits(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         codes, offsets = _letters(texts)
         first = 0
         while first < len(offsets) - 1:
@@ -256,4 +261,5 @@ def identify(identifier: Identifier, text: Column) -> Column:
     def predicted(texts: pa.Array) -> pa.Array:
         return shared.value.predict(texts)
 
-    return predicted(text)
+    # else a filter on the result would predict every text twice
+    return predicted.asNondeterministic()(text)

@@ -55,11 +55,10 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text they decode to."""
-    tokens = Tokenizer(spark, tokenizer)
-    encoded = documents(spark, data_dir).select("doc_id", tokens.encode(F.col("text")).alias("ids"))
+    encoded = Tokenizer(spark, tokenizer).tokenize(documents(spark, data_dir).select("doc_id", "text"))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                          F.sha2(tokens.decode(F.col("ids")), 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,10 +169,17 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     return np.unique(run)
 
 
-def slices(data: np.ndarray, offsets: np.ndarray, limit: int = 4 << 20):
+def parts(sizes: np.ndarray, limit: int = 1 << 20):
+    """Ranges of rows of at most ``limit`` in total size, or one row if that is larger."""
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    first = 0
+    while first < len(sizes):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + limit, side="right")) - 1)
+        yield first, last
+        first = last
+
+
+def slices(data: np.ndarray, offsets: np.ndarray, limit: int = 1 << 20):
     """Parts of a batch of at most ``limit`` bytes each, or one document if that is longer."""
-    first, count = 0, len(offsets) - 1
-    while first < count:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1)
+    for first, last in parts(np.diff(offsets), limit):
         yield data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
-        first = last
