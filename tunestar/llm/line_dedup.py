@@ -26,11 +26,8 @@ def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Where each line of a batch begins, and where each document's lines begin."""
     breaks = np.flatnonzero(data == 10) + 1
     starts = np.sort(np.concatenate([offsets[:-1], breaks]), kind="stable")
-    # a line that begins where a document ends belongs to the document before
-    owner = np.searchsorted(breaks, offsets, side="right")
-    at_edge = np.isin(offsets, breaks)
-    first = np.arange(len(offsets)) + owner - at_edge
-    return starts, first
+    # one line for each document before, and one for each of their line breaks
+    return starts, np.arange(len(offsets)) + np.searchsorted(breaks, offsets, side="right")
 
 
 def _keys(data: np.ndarray, offsets: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
