@@ -230,3 +230,25 @@ def test_json_paths_mapping(spark):
     rows = [r.asDict() for r in parse_records_by_paths(df, "line", fields, paths).collect()]
     assert [r["_status"] for r in rows] == ["ok", "bad_value", "not_json"]
     assert (rows[0]["userId"], rows[0]["level"], rows[0]["ts"]) == (7, "paid", 12)
+
+
+@pytest.mark.parametrize("line, status", [
+    ('{"ts": 1}', "ok"), ('{"ts": 1} {"ts": 2}', "not_json"), ('{"ts": 1}, {"ts": 2}', "not_json"), ('{"ts": 1} x}', "not_json"),
+    ("{'ts': 1}", "not_json"), ('{"ts": 1}] [{}', "not_json"), ('{"length": NaN}', "not_json"), ('{"length": "NaN"}', "bad_value"),
+    ('{"length": "12d"}', "bad_value"), ('{"ts": 1e-12}', "bad_value"), ('{"ts": "1.5E3"}', "ok"), ('{"a": {"b": [1, "}"]}}', "ok"),
+    ("[1]", "not_json"), ("", "not_json"), (None, "not_json"), ('{"ts": 1', "not_json"), ('  {"userId": "77.0"}  ', "ok")])
+def test_one_object_per_record(spark, line, status):
+    from tunestar.sources.raw_json import parse_log_lines
+    assert parse_log_lines(spark.createDataFrame([(line,)], "line string")).first()["_status"] == status
+
+
+def test_strict_build_rejects_a_bad_id_on_any_page(spark, tmp_path, small_dir):
+    from pyspark.sql import functions as F
+    from tunestar.operators.constraints import ConstraintError
+    from tunestar.plans import star
+    log = spark.read.parquet(f"{small_dir}/activity_log.parquet")
+    bad = log.limit(1).withColumn("page", F.lit("Home")).withColumn("userId", F.lit("abc"))
+    log.union(bad).write.parquet(f"{tmp_path}/activity_log.parquet")
+    spark.read.parquet(f"{small_dir}/song_catalog.parquet").write.parquet(f"{tmp_path}/song_catalog.parquet")
+    with pytest.raises(ConstraintError):
+        star.build_songplay(spark, str(tmp_path))

@@ -31,7 +31,9 @@ def json_int(c, type_name: str = "int") -> Column:
     exponent notation whose value is a whole number ("1.5E3" is 1500)."""
     c = _col(c)
     exact = F.when(c.rlike(_EXP_TEXT), c.try_cast("decimal(38,10)"))
-    whole = F.when(exact == F.floor(exact), exact.try_cast(type_name))
+    # Beyond ten decimals only the double still shows a fraction.
+    near = c.try_cast("double")
+    whole = F.when((exact == F.floor(exact)) & (near == F.floor(near)), exact.try_cast(type_name))
     return F.coalesce(int_text(c, type_name), whole)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType
 
 from tunestar.functions.numbers import int_text, int_text_is_bad
 from tunestar.functions.text import blank_to_null
+from tunestar.operators.constraints import require_listener_ids
 
 BAD_VALUE_MARK = "value cannot be converted"
 
@@ -37,9 +38,10 @@ def clean_events(raw: DataFrame, strict: bool = True) -> DataFrame:
     Other columns keep their names and values; ``registration`` stays as sent.
     ``page`` is only ever compared with exact page names, where blank text and
     NULL behave alike, so it is left as sent: a page filter then stays a plain
-    column predicate that reaches the Parquet scan.
+    column predicate that reaches the Parquet scan. With ``strict``, the ids of
+    all events are checked at once, before anything is written.
     """
-    cleaned = blanks_to_null(raw, keep=("page",))
+    cleaned = blanks_to_null(require_listener_ids(raw) if strict else raw, keep=("page",))
     uid = strict_int("userId") if strict else int_text(F.col("userId"), "int")
     return cleaned.withColumn("userId", uid)
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunestar.functions.numbers import int_text_is_bad
+
 NULL_MARK = "required column is null"
 
 
@@ -23,6 +25,16 @@ def not_null_guard(c: str, table: str) -> Column:
     return F.when(F.col(c).isNull(), F.raise_error(F.lit(msg))).otherwise(F.col(c)).alias(c)
 
 
+def require_listener_ids(events: DataFrame) -> DataFrame:
+    """The events, or ``ConstraintError`` if any userId text, of whatever page, is not an integer.
+
+    A check inside the plan would only see the rows that later filters leave.
+    """
+    if not events.where(int_text_is_bad(F.col("userId"))).limit(1).isEmpty():
+        raise ConstraintError("an event has a userId that is not an integer")
+    return events
+
+
 def enforce_not_null(df: DataFrame, columns, table: str) -> DataFrame:
     """Project ``df`` so that a NULL in any of ``columns`` fails the job."""
     required = set(columns)

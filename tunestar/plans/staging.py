@@ -19,7 +19,7 @@ from tunestar.operators.warehouse import Warehouse
 from tunestar.sources.raw_json import (
     BAD_VALUE, EVENT_FIELD_TYPES, NOT_JSON, OK, SONG_FIELD_TYPES, parse_log_lines, parse_song_docs,
 )
-from tunestar.sources.tables import load_history, log_lines, song_docs
+from tunestar.sources.tables import load_history, log_deliveries, log_lines, song_deliveries, song_docs
 from tunestar.specs import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
 log = logging.getLogger(__name__)
@@ -87,15 +87,15 @@ def _after_load(wh: Warehouse, spec: TableSpec, load) -> DataFrame:
 
 
 def load_staging_events(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Stage the raw log lines, all or none; returns staging_events afterwards."""
+    """Stage the delivered log lines, all or none; returns staging_events afterwards."""
     wh = warehouse or Warehouse.fresh(spark, "load_staging_events")
-    return _after_load(wh, STAGING_EVENTS, lambda: stage_events(wh, log_lines(spark, data_dir)))
+    return _after_load(wh, STAGING_EVENTS, lambda: stage_events(wh, log_deliveries(spark, data_dir)))
 
 
 def load_staging_songs(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Stage the raw song documents, all or none; returns staging_songs afterwards."""
+    """Stage the delivered song documents, all or none; returns staging_songs afterwards."""
     wh = warehouse or Warehouse.fresh(spark, "load_staging_songs")
-    return _after_load(wh, STAGING_SONGS, lambda: stage_songs(wh, song_docs(spark, data_dir)))
+    return _after_load(wh, STAGING_SONGS, lambda: stage_songs(wh, song_deliveries(spark, data_dir)))
 
 
 def _split_once(parsed: DataFrame, reason: Column):

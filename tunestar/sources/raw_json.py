@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tunestar.functions.numbers import json_int
 from tunestar.functions.text import blank_to_null
@@ -42,8 +42,9 @@ SONG_FIELD_TYPES = [
 ]
 
 
-# Field that receives the text of a record the JSON parser cannot read.
-_CORRUPT = "__unparsed_record"
+# Key of the object that is put behind each record, to see that the record ended.
+_END = "__end_of_record"
+_DOUBLE_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _convert(text: Column, type_name: str) -> Column:
@@ -51,11 +52,12 @@ def _convert(text: Column, type_name: str) -> Column:
         return text
     if type_name in ("int", "bigint"):
         return json_int(text, type_name)
+    number = F.when(text.rlike(_DOUBLE_TEXT), text.try_cast("double"))
     if type_name == "double":
-        return text.try_cast("double")
+        return number
     if type_name.startswith("decimal"):
         # Rounds half away from zero to the declared scale.
-        return text.try_cast("double").try_cast(type_name)
+        return number.try_cast(type_name)
     raise ValueError(f"unsupported type {type_name}")
 
 
@@ -68,11 +70,14 @@ def parse_records(df: DataFrame, text_col: str, fields: list[tuple[str, str]]) -
     """
     text = F.col(text_col)
     keep = [F.col(c) for c in df.columns]
-    schema = StructType([StructField(name, StringType()) for name, _ in fields] + [StructField(_CORRUPT, StringType())])
-    record = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    parsed = df.select(*keep, record.alias("_j"),
+    schema = StructType([StructField(name, StringType()) for name, _ in fields] + [StructField(_END, StringType())])
+    # One object gives an array of two; a second object or other text behind it does not.
+    record = F.from_json(F.concat(F.lit("["), text, F.lit(f', {{"{_END}": "1"}}]')), ArrayType(schema),
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = F.when((F.size("_a") == 2) & (F.col("_a")[1][_END] == "1"), F.col("_a")[0])
+    parsed = df.select(*keep, record.alias("_a")).select(*keep, whole.alias("_j"),
                        (text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")).alias("_braced"))
-    is_object = F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull() & F.col("_braced")
+    is_object = F.col("_j").isNotNull() & F.col("_braced")
     texts = parsed.select(*keep, F.coalesce(is_object, F.lit(False)).alias("_obj"),
                           *[blank_to_null(F.col("_j").getField(name)).alias(f"_t_{name}") for name, _ in fields])
     typed = texts.select(*keep, "_obj", *[F.col(f"_t_{name}") for name, t in fields if t != "string"],

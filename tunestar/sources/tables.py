@@ -16,6 +16,8 @@ LOG_LINES = "log_lines"
 SONG_DOCS = "song_docs"
 LOAD_HISTORY = "load_history"
 ACCOUNTS = "accounts"
+LOG_DELIVERIES = "log_deliveries"
+SONG_DELIVERIES = "song_deliveries"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,6 +45,16 @@ def song_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SONG_DOCS)
 
 
+def log_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered log files, one row per text line."""
+    return read_table(spark, data_dir, LOG_DELIVERIES)
+
+
+def song_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered song metadata files, one JSON document per row."""
+    return read_table(spark, data_dir, SONG_DELIVERIES)
+
+
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loader's attempts, one row per attempt to load one log file."""
     return read_table(spark, data_dir, LOAD_HISTORY)
