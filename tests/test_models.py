@@ -21,7 +21,7 @@ def test_churn_scores_rank_held_out_listeners(spark, data_root):
     rows = models.churn_prediction(spark, data_dir).collect()
     assert len({r["user_id"] for r in rows}) == len(rows)
     listeners = (spark.read.parquet(os.path.join(data_dir, "activity_log.parquet"))
-                 .select(listener_id("userId").alias("u"), "ts").where("u is not null and ts is not null")
+                 .select(listener_id("userId").alias("u"), "ts").where("u is not null")
                  .select("u").distinct().count())
     assert len(rows) == listeners
     assert all(0.0 <= r["churn_score"] <= 1.0 for r in rows)

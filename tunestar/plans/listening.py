@@ -132,7 +132,7 @@ def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listeners who cancelled: when, their level then, plays and active days before."""
     rows = listener_rows(spark, data_dir)
     churn = (rows.where(F.col("page") == CANCEL_CONFIRMED_PAGE)
-             .groupBy("uid").agg(F.min(F.struct("ts", "level")).alias("c"))
+             .groupBy("uid").agg(F.min(F.struct("ts", F.col("level").isNull().alias("no_level"), "level")).alias("c"))
              .select("uid", F.col("c.ts").alias("churn_ts"), F.col("c.level").alias("level")))
     joined = rows.select("uid", "ts", "page", "day").join(churn, "uid")
     return (joined.groupBy("uid", "churn_ts", "level")

@@ -7,7 +7,6 @@ gets its own sub-folder so that runs never see each other's tables.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,12 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the checkpoint root for one run of one job."""
+    """Path of a fresh folder under the checkpoint root for one run of one job; writers create it."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/runs/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(data_dir: str, name: str) -> str:
