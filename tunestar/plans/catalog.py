@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tunestar.functions.text import is_blank
 from tunestar.plans.common import cleaned_catalog
-from tunestar.sources.tables import song_catalog
+from tunestar.sources.raw_json import OK, SONG_FIELD_TYPES, parse_records
+from tunestar.sources.tables import song_catalog, song_deliveries
 
 CATALOG_COLUMNS = ["song_id", "num_songs", "artist_id", "artist_latitude", "artist_longitude",
                    "artist_location", "artist_name", "title", "duration", "year"]
@@ -24,6 +25,34 @@ def catalog_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("year", "songs", "artists", "avg_duration"))
 
 
+def catalog_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song records added, changed or removed between the first and the last delivery.
+
+    Of several documents for a song in one delivery, that with the greatest path
+    counts. One document that cannot be read fails the job.
+    """
+    # Coordinates stay exact, unlike in the staging table.
+    fields = [(name, "double" if kind.startswith("decimal") else kind) for name, kind in SONG_FIELD_TYPES]
+    deliveries = song_deliveries(spark, data_dir)
+    parsed = parse_records(deliveries, "body", fields)
+    readable = F.when(F.col("_status") != OK, F.raise_error(F.lit("a song document cannot be read"))).otherwise(F.col("song_id"))
+    others = sorted(name for name, _ in fields if name != "song_id")
+    records = (parsed.withColumn("song_id", readable).where(F.col("song_id").isNotNull())
+               .groupBy("delivered_on", "song_id").agg(F.max_by(F.struct(*others), "path").alias("r")))
+    span = deliveries.agg(F.min("delivered_on").alias("first"), F.max("delivered_on").alias("last")).first()
+    old = records.where(F.col("delivered_on") == F.lit(span["first"])).select("song_id", F.col("r").alias("old"))
+    new = records.where(F.col("delivered_on") == F.lit(span["last"])).select("song_id", F.col("r").alias("new"))
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in others]))
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    fed = (old.join(new, "song_id", "full")
+           .select("song_id", F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+                   .otherwise("changed").alias("change"),
+                   F.when(both, differing).otherwise(F.array().cast("array<string>")).alias("changed_fields"),
+                   F.coalesce("new", "old").alias("r")))
+    return (fed.where((F.col("change") != "changed") | (F.size("changed_fields") > 0))
+            .select("song_id", "change", "changed_fields", *[F.col(f"r.{c}") for c, _ in fields if c != "song_id"]))
+
+
 def catalog_title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles held by two or more distinct songs, with the song ids sorted."""
     rows = song_catalog(spark, data_dir).where(F.col("title").isNotNull() & ~is_blank("title"))
