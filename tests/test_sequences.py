@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.oracle import assert_same_bag, duck_rows, sql_text
+from tunestar.operators.graph import pagerank
 from tunestar.plans import sequences
 
 JOBS = {
@@ -55,3 +56,11 @@ def test_salted_listeners_give_the_same_similarity(spark, request, monkeypatch,
     data_dir = request.getfixturevalue(folder)
     monkeypatch.setattr(sequences, "ARTISTS_PER_SALT", 3)
     assert_same_bag(sequences.artist_similarity(spark, data_dir), data_dir, sql_text("artist_similarity"))
+
+
+def test_pagerank_reports_unsettled_and_empty_graphs(spark):
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 2), ("c", "a", 1), ("a", "c", 3)],
+                                  "src string, dst string, weight long")
+    with pytest.raises(ArithmeticError):
+        pagerank(edges, tolerance=1e-12, max_iterations=5)
+    assert pagerank(edges.limit(0)).count() == 0

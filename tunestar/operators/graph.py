@@ -1,7 +1,8 @@
 """PageRank over a weighted edge DataFrame, by power iteration.
 
-Each iteration is a join of the edges with the current ranks and an
-aggregation by destination. Ranks are checkpointed to the session's reliable
+Each iteration is one join of the edges with the current ranks and one
+aggregation by destination. Every node also contributes a zero to itself, so
+nodes that nothing leads to stay without a second join. Ranks are checkpointed to the session's reliable
 checkpoint folder after every iteration: the next plan then starts from stored
 ranks (the ranks are read twice per iteration, so an uncut plan would double
 in size each time), and a lost executor only recomputes one iteration.
@@ -22,13 +23,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
     r(b) = (1 - d)/N + d * (sum_a r(a) w(a,b) / W(a) + D/N), where W(a) is the
     out-weight of a and D the total rank of nodes without out-edges. Stops when
     no rank changes by more than ``tolerance`` relative to its value between
-    checks.
+    checks, and raises ``ArithmeticError`` if that takes over ``max_iterations``.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
              .distinct().checkpoint(eager=True))
     n = nodes.count()
+    if not n:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     links = (edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
              .join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p"))
@@ -38,20 +41,21 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
     nodes = nodes.checkpoint(eager=True)
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
     base = (1.0 - damping) / n
+    own = nodes.select("node", "has_out", F.lit(0.0).alias("_in"))
     for i in range(1, max_iterations + 1):
         previous = ranks
         # Total rank of nodes without out-edges, as a scalar subquery.
         dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         flow = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("_in")))
-        ranks = (nodes.join(flow, "node", "left")
+                .select(F.col("dst").alias("node"), F.lit(False).alias("has_out"),
+                        (F.col("p") * F.col("rank")).alias("_in")))
+        ranks = (flow.union(own).groupBy("node").agg(F.max("has_out").alias("has_out"), F.sum("_in").alias("_in"))
                  .select("node", "has_out",
-                         (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n)))
-                         .alias("rank")))
+                         (F.lit(base) + F.lit(damping) * (F.col("_in") + dangling / F.lit(n))).alias("rank")))
         ranks = ranks.checkpoint(eager=True)
         if i % check_every == 0:
             change = (ranks.join(previous.select("node", F.col("rank").alias("_prev")), "node")
                       .agg(F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")).alias("c")).first()["c"])
-            if change is not None and change < tolerance:
-                break
-    return ranks.select("node", "rank")
+            if change is None or change < tolerance:
+                return ranks.select("node", "rank")
+    raise ArithmeticError(f"ranks still change after {max_iterations} iterations")
