@@ -30,25 +30,24 @@ ACCOUNTS = TableSpec(
 )
 
 
-def latest_events(events: DataFrame, desc_order: list[str] | None = None) -> DataFrame:
+def latest_events(events: DataFrame) -> DataFrame:
     """Each listener's latest event: greatest ts, then sessionId, then
     itemInSession; remaining ties take the smallest profile, NULLs first.
 
-    ``events`` needs ``uid`` and the profile columns. Two aggregations with
-    map-side combining: the greatest ordering key per listener, then the
-    smallest profile among that listener's rows at the key. The join back
-    is on the whole key, so a listener with many rows does not skew it.
+    ``events`` needs ``uid``, the ordering and the profile columns. The greatest
+    ts per listener comes from a hash aggregation over two columns of the log.
+    Only the few rows at that ts are then put in order. The join back is on
+    listener and ts together, so a listener with many rows does not skew it.
     """
-    order = desc_order or ["ts", "sessionId", "itemInSession"]
     rows = events.where(F.col("uid").isNotNull())
-    top = rows.groupBy("uid").agg(F.max(F.struct(*order)).alias("_k"))
-    top = top.select(F.col("uid").alias("_uid"), *[F.col(f"_k.{c}").alias(f"_k_{c}") for c in order])
-    cond = [rows["uid"] == top["_uid"]] + [rows[c].eqNullSafe(top[f"_k_{c}"]) for c in order]
-    at_top = rows.join(top, cond)
-    extra = [c for c in events.columns if c not in PROFILE and c != "uid" and c not in order]
-    picked = at_top.groupBy("uid").agg(
-        F.min(F.struct(*PROFILE, *order, *extra)).alias("_p"))
-    return picked.select("uid", *[F.col(f"_p.{c}").alias(c) for c in PROFILE + order + extra])
+    newest = rows.groupBy(F.col("uid").alias("_uid")).agg(F.max("ts").alias("_ts"))
+    at_top = rows.join(newest, (F.col("uid") == F.col("_uid")) & F.col("ts").eqNullSafe(F.col("_ts")))
+    # ~x falls as x rises, so the smallest struct holds the greatest ids, NULLs last.
+    falling = [key for c in ("sessionId", "itemInSession")
+               for key in (F.col(c).isNull().alias(f"_no_{c}"), F.bitwise_not(c).alias(f"_not_{c}"))]
+    rest = [c for c in events.columns if c not in PROFILE and c != "uid"]
+    picked = at_top.groupBy("uid").agg(F.min(F.struct(*falling, *PROFILE, *rest)).alias("_p"))
+    return picked.select("uid", *[F.col(f"_p.{c}").alias(c) for c in PROFILE + rest])
 
 
 def users_latest_rows(raw: DataFrame) -> DataFrame:
