@@ -9,6 +9,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from dataclasses import replace
+from datetime import datetime, timedelta, timezone
 
 import duckdb
 import pytest
@@ -175,6 +177,33 @@ def test_resume_stages_each_file_once(spark, small_dir):
     assert wh.count(STAGING_EVENTS) == staged
 
 
+def test_resume_after_a_stop_between_staging_and_recording(spark, monkeypatch):
+    # Made-up log files, one with a broken line, and one earlier attempt.
+    lines = spark.createDataFrame(
+        [("a", 1, '{"ts": 1}'), ("a", 2, '{"ts": 2}'), ("b", 1, '{"ts": 3}'), ("c", 1, '{"ts"')],
+        "file string, line_no int, line string")
+    wh = Warehouse.fresh(spark, "resume_stop")
+    wh.append(spark.sql("select 70L run_id, 'c' file, 'failed' status, timestamp_ntz'2018-11-01' started_at"),
+              replace(staging.LOAD_HISTORY, identity=None))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(staging, "_record", stop)
+        with pytest.raises(KeyboardInterrupt):
+            staging.resume_files(wh, lines)
+    assert wh.count(STAGING_EVENTS) == 3
+    assert [r["file"] for r in staging.resume_files(wh, lines).collect()] == ["c"]
+    assert sorted(r["ts"] for r in wh.table(STAGING_EVENTS).collect()) == [1, 2, 3]
+    history = wh.table(staging.LOAD_HISTORY)
+    assert sorted((r["file"], r["status"]) for r in history.collect()) == [
+        ("a", "committed"), ("b", "committed"), ("c", "failed"), ("c", "failed"), ("c", "failed")]
+    assert history.where("run_id = 70 and file = 'c'").count() == 1
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    assert all(now - r["started_at"] < timedelta(hours=1) for r in history.where("run_id > 70").collect())
+
+
 def test_reads_files_under_a_prefix(spark, tmp_path):
     # Made-up raw files in nested folders.
     (tmp_path / "log" / "2018" / "11").mkdir(parents=True)

@@ -9,13 +9,15 @@ the others to a quarantine table with a reason, in one pass over the input.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.functions.times import utc_date
+from tunestar.functions.times import epoch_ms_to_time, utc_date
 from tunestar.operators.constraints import ConstraintError
 from tunestar.operators.warehouse import Warehouse
+from tunestar.session import checkpoint_root
 from tunestar.sources.raw_json import (
     BAD_VALUE, EVENT_FIELD_TYPES, NOT_JSON, OK, SONG_FIELD_TYPES, parse_log_lines, parse_song_docs,
 )
@@ -38,6 +40,10 @@ LOAD_HISTORY = TableSpec(
     ddl=("run_id bigint, file string, status string, started_at timestamp_ntz, "
          "finished_at timestamp_ntz, error string"),
     identity="run_id")
+# What the latest resume pass sets out to stage, and the staging table's rows before it.
+LOAD_PLAN = TableSpec(
+    name="load_plan",
+    ddl="file string, status string, staged_rows bigint, error string, started_at timestamp_ntz, rows_before bigint")
 
 
 class LoadError(RuntimeError):
@@ -196,28 +202,65 @@ def resume_staging_load(spark: SparkSession, data_dir: str, warehouse: Warehouse
     and record one attempt per file in the warehouse's load history."""
     wh = warehouse or Warehouse.fresh(spark, "resume_staging_load")
     if not wh.exists(LOAD_HISTORY):
-        wh.append(load_history(spark, data_dir), LOAD_HISTORY)
+        # earlier attempts keep their run ids
+        wh.append(load_history(spark, data_dir), replace(LOAD_HISTORY, identity=None))
     return resume_files(wh, log_lines(spark, data_dir))
 
 
 def resume_files(wh: Warehouse, lines: DataFrame) -> DataFrame:
-    """One resume pass over ``lines`` against the warehouse's load history."""
-    spark = wh.spark
+    """One resume pass over ``lines`` against the warehouse's load history.
+
+    The outcome of every file is noted in ``LOAD_PLAN`` before its rows are
+    staged, and recorded in the history after. A pass that follows an interrupted
+    one first finishes its records, so no file is staged twice. One pass may run
+    at a time.
+    """
+    settle_last_pass(wh)
     done = wh.table(LOAD_HISTORY).where(F.col("status") == "committed").select("file").distinct()
     pending = lines.join(done, "file", "left_anti")
     parsed = parse_log_lines(pending)
     per_file = (parsed.groupBy("file")
                 .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("_status") != OK, 1)).alias("bad")))
-    from tunestar.session import checkpoint_root
-    checkpoint_root(spark)
+    checkpoint_root(wh.spark)
     outcome = per_file.select(
         "file", F.when(F.col("bad") == 0, "committed").otherwise("failed").alias("status"),
         F.when(F.col("bad") == 0, F.col("n")).otherwise(0).cast("bigint").alias("staged_rows"),
         F.when(F.col("bad") > 0, F.concat(F.col("bad").cast("string"), F.lit(" bad line(s)"))).alias("error"),
+        epoch_ms_to_time(F.unix_millis(F.current_timestamp())).alias("started_at"),
+        F.lit(wh.count(STAGING_EVENTS)).cast("bigint").alias("rows_before"),
     ).checkpoint(eager=True)
+    wh.overwrite(outcome, LOAD_PLAN)
     good = parsed.join(outcome.where(F.col("status") == "committed").select("file"), "file", "left_semi")
     wh.append(good, STAGING_EVENTS)
-    now = F.localtimestamp().cast("timestamp_ntz")
-    wh.append(outcome.select("file", "status", now.alias("started_at"), now.alias("finished_at"), "error"),
-              LOAD_HISTORY)
+    _record(wh, outcome)
     return outcome.select("file", "status", "staged_rows")
+
+
+def settle_last_pass(wh: Warehouse) -> None:
+    """Record the attempts of a pass that stopped after staging its rows.
+
+    The staging table's row count tells whether the rows arrived; if they did not,
+    the files are still to be loaded. Raises ``LoadError`` if other rows came in
+    between, since it is then unknown.
+    """
+    if not wh.exists(LOAD_PLAN):
+        return
+    open_ = _unrecorded(wh, wh.table(LOAD_PLAN))
+    if open_.isEmpty():
+        return
+    plan = wh.table(LOAD_PLAN).agg(F.max("rows_before").alias("before"), F.sum("staged_rows").alias("rows")).first()
+    now = wh.count(STAGING_EVENTS)
+    if now == plan["before"] + plan["rows"]:
+        _record(wh, open_)
+    elif now != plan["before"]:
+        raise LoadError("the last load was interrupted and other rows were staged since; "
+                        "check which of its files are in the staging table")
+
+
+def _unrecorded(wh: Warehouse, outcome: DataFrame) -> DataFrame:
+    return outcome.join(wh.table(LOAD_HISTORY).select("file", "started_at"), ["file", "started_at"], "left_anti")
+
+
+def _record(wh: Warehouse, outcome: DataFrame) -> None:
+    finished = epoch_ms_to_time(F.unix_millis(F.current_timestamp()))
+    wh.append(outcome.select("file", "status", "started_at", finished.alias("finished_at"), "error"), LOAD_HISTORY)
