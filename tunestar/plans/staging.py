@@ -201,7 +201,7 @@ def resume_staging_load(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Stage every log file with no committed attempt, each file all or nothing,
     and record one attempt per file in the warehouse's load history."""
     wh = warehouse or Warehouse.fresh(spark, "resume_staging_load")
-    if not wh.exists(LOAD_HISTORY):
+    if not wh.count(LOAD_HISTORY):
         # earlier attempts keep their run ids
         wh.append(load_history(spark, data_dir), replace(LOAD_HISTORY, identity=None))
     return resume_files(wh, log_lines(spark, data_dir))
