@@ -22,6 +22,15 @@ def int_text(c, type_name: str = "int") -> Column:
     return F.coalesce(c.try_cast(type_name), F.regexp_extract(c, _INT_TEXT, 1).try_cast(type_name))
 
 
+def int_digits(c) -> Column:
+    """The integer that text stands for, of any size, in plain digits ("+07.0" is "7");
+    null when it is not an integer with an optional zero fraction."""
+    form = r"^\s*(?:\+|(-))?0*([0-9]+)(?:\.0*)?\s*$"
+    digits = F.regexp_extract(_col(c), form, 2)
+    sign = F.when(digits == "0", "").otherwise(F.regexp_extract(_col(c), form, 1))
+    return F.when(digits != "", F.concat(sign, digits))
+
+
 # A decimal number in exponent notation ("1.5E12"), as JSON parsers print doubles.
 _EXP_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+\s*$"
 

@@ -19,7 +19,7 @@ from tunestar.operators.constraints import ConstraintError
 from tunestar.operators.warehouse import Warehouse
 from tunestar.session import checkpoint_root
 from tunestar.sources.raw_json import (
-    BAD_VALUE, EVENT_FIELD_TYPES, NOT_JSON, OK, SONG_FIELD_TYPES, parse_log_lines, parse_song_docs,
+    BAD_VALUE, EVENT_FIELD_TYPES, NOT_JSON, OK, parse_log_lines, parse_records_by_paths, parse_song_docs, read_lines,
 )
 from tunestar.sources.tables import load_history, log_deliveries, log_lines, song_deliveries, song_docs
 from tunestar.specs import STAGING_EVENTS, STAGING_SONGS, TableSpec
@@ -56,14 +56,10 @@ def _reject_guard(first_col: str) -> Column:
     return F.when(F.col("_status") != OK, F.raise_error(msg)).otherwise(F.col(first_col)).alias(first_col)
 
 
-def _strict_rows(parsed: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
-    names = [n for n, _ in fields]
-    return parsed.select(_reject_guard(names[0]), *names[1:])
-
-
-def _append_strict(wh: Warehouse, rows: DataFrame, spec: TableSpec) -> None:
+def _append_strict(wh: Warehouse, parsed: DataFrame, spec: TableSpec) -> None:
+    first, *others = spec.loaded_columns
     try:
-        wh.append(rows, spec)
+        wh.append(parsed.select(_reject_guard(first), *others), spec)
     except ConstraintError:
         raise
     except Exception as exc:
@@ -72,15 +68,21 @@ def _append_strict(wh: Warehouse, rows: DataFrame, spec: TableSpec) -> None:
         raise
 
 
-def stage_events(wh: Warehouse, lines: DataFrame) -> None:
+def stage_events(wh: Warehouse, lines: DataFrame, spec: TableSpec = STAGING_EVENTS,
+                 paths: list[str] | None = None) -> None:
     """Append every log line to staging_events, or raise ``LoadError`` and
-    leave the table unchanged."""
-    _append_strict(wh, _strict_rows(parse_log_lines(lines), EVENT_FIELD_TYPES), STAGING_EVENTS)
+    leave the table unchanged.
+
+    ``spec`` may add columns of ``lines`` to the table. ``paths`` names the JSON path
+    that fills each event field, in column order; without it, keys are matched by name.
+    """
+    parsed = parse_records_by_paths(lines, "line", EVENT_FIELD_TYPES, paths) if paths is not None else parse_log_lines(lines)
+    _append_strict(wh, parsed, spec)
 
 
-def stage_songs(wh: Warehouse, docs: DataFrame) -> None:
+def stage_songs(wh: Warehouse, docs: DataFrame, spec: TableSpec = STAGING_SONGS) -> None:
     """Append every song document to staging_songs, or raise ``LoadError``."""
-    _append_strict(wh, _strict_rows(parse_song_docs(docs), SONG_FIELD_TYPES), STAGING_SONGS)
+    _append_strict(wh, parse_song_docs(docs), spec)
 
 
 def _after_load(wh: Warehouse, spec: TableSpec, load) -> DataFrame:
@@ -98,6 +100,17 @@ def load_staging_events(spark: SparkSession, data_dir: str, warehouse: Warehouse
     return _after_load(wh, STAGING_EVENTS, lambda: stage_events(wh, log_deliveries(spark, data_dir)))
 
 
+def load_events_by_paths(spark: SparkSession, location: str, paths: list[str],
+                         warehouse: Warehouse | None = None) -> DataFrame:
+    """Stage the lines of every log file under ``location``, all or none; returns staging_events afterwards.
+
+    ``paths`` holds one JSON path for each event field, in column order; a list of
+    another length raises ``ValueError``.
+    """
+    wh = warehouse or Warehouse.fresh(spark, "load_events_by_paths")
+    return _after_load(wh, STAGING_EVENTS, lambda: stage_events(wh, read_lines(spark, location), paths=paths))
+
+
 def load_staging_songs(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stage the delivered song documents, all or none; returns staging_songs afterwards."""
     wh = warehouse or Warehouse.fresh(spark, "load_staging_songs")

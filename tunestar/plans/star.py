@@ -34,24 +34,24 @@ def join_on_title(play_rows: DataFrame, songs: DataFrame) -> DataFrame:
     return play_rows.join(songs.withColumnRenamed("title", "song"), "song")
 
 
-def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
+def songplay_rows(events: DataFrame, songs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One fact row per pair of a play and a catalog record with an equal title.
 
     The join is a many-to-many equi-join on the title alone, compared in binary:
     repeated rows on either side multiply and NULL titles never match. Catalyst
     pushes the page filter into the scan and adds IS NOT NULL on both keys;
     adaptive execution picks broadcast or sort-merge from runtime sizes and
-    splits skewed (hit) titles.
+    splits skewed (hit) titles. ``keep`` names event columns to carry along.
     """
     p = plays(events).select(
         epoch_ms_to_second("ts").alias("start_time"),
         F.col("userId").alias("user_id"), "level", "sessionId", "location", "userAgent",
-        F.col("song"))
+        F.col("song"), *keep)
     s = songs.select("title", "song_id", "artist_id")
     return join_on_title(p, s).select(
         "start_time", "user_id", "level", "song_id", "artist_id",
         F.col("sessionId").alias("session_id"), "location",
-        F.col("userAgent").alias("user_agent"))
+        F.col("userAgent").alias("user_agent"), *keep)
 
 
 def users_rows(events: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ stage code generation and scales with the number of files and tasks.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -61,25 +63,54 @@ def _convert(text: Column, type_name: str) -> Column:
     raise ValueError(f"unsupported type {type_name}")
 
 
+# A path that names one key of the record itself: $.userId or $['userId'].
+_KEY_PATH = re.compile(r"\$(?:\.([A-Za-z_]\w*)|\['([^']+)'\])")
+
+
 def parse_records(df: DataFrame, text_col: str, fields: list[tuple[str, str]]) -> DataFrame:
-    """Add one typed column per field and ``_status`` (ok, not_json, bad_value).
+    """Add one typed column per field, filled from the key of its name, and
+    ``_status`` (ok, not_json, bad_value).
 
     ``_bad_fields`` names the fields that could not be converted, comma-separated. Each step is
     its own projection over the previous one's columns, so every field is
     extracted and converted once per record.
     """
+    return parse_records_by_paths(df, text_col, fields, [f"$['{name}']" for name, _ in fields])
+
+
+def parse_records_by_paths(df: DataFrame, text_col: str, fields: list[tuple[str, str]],
+                           paths: list[str]) -> DataFrame:
+    """Like ``parse_records``, but field i takes the value at JSONPath ``paths[i]``
+    (for example ``$['userId']`` or ``$.user.id``), as a JSONPaths mapping file
+    lists them. A path that finds nothing gives NULL.
+
+    Only paths into nested values need a second parse of the record, into a VARIANT.
+    """
+    if len(paths) != len(fields):
+        raise ValueError(f"{len(paths)} paths for {len(fields)} fields")
     text = F.col(text_col)
     keep = [F.col(c) for c in df.columns]
-    schema = StructType([StructField(name, StringType()) for name, _ in fields] + [StructField(_END, StringType())])
+    key_of = {path: found[1] or found[2] for path in paths if (found := _KEY_PATH.fullmatch(path))}
+    keys = [*dict.fromkeys(key_of.values()), _END]
+    nested = [F.try_parse_json(text).alias("_v")] if len(key_of) < len(set(paths)) else []
     # One object gives an array of two; a second object or other text behind it does not.
-    record = F.from_json(F.concat(F.lit("["), text, F.lit(f', {{"{_END}": "1"}}]')), ArrayType(schema),
+    record = F.from_json(F.concat(F.lit("["), text, F.lit(f', {{"{_END}": "1"}}]')), _texts(keys),
                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    whole = F.when((F.size("_a") == 2) & (F.col("_a")[1][_END] == "1"), F.col("_a")[0])
-    parsed = df.select(*keep, record.alias("_a")).select(*keep, whole.alias("_j"),
-                       (text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")).alias("_braced"))
+    # Keys may differ in letter case alone, which column names may not.
+    numbered = record.cast(_texts([f"k{i}" for i in range(len(keys))]))
+    whole = F.when((F.size("_a") == 2) & (F.col("_a")[1][f"k{len(keys) - 1}"] == "1"), F.col("_a")[0])
+    parsed = df.select(*keep, *nested, numbered.alias("_a")).select(
+        *keep, *(["_v"] if nested else []), whole.alias("_j"),
+        (text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")).alias("_braced"))
+
+    def text_at(path: str) -> Column:
+        if path in key_of:
+            return F.col("_j").getField(f"k{keys.index(key_of[path])}")
+        return F.try_variant_get(F.col("_v"), path, "string")
+
     is_object = F.col("_j").isNotNull() & F.col("_braced")
     texts = parsed.select(*keep, F.coalesce(is_object, F.lit(False)).alias("_obj"),
-                          *[blank_to_null(F.col("_j").getField(name)).alias(f"_t_{name}") for name, _ in fields])
+                          *[blank_to_null(text_at(path)).alias(f"_t_{name}") for (name, _), path in zip(fields, paths)])
     typed = texts.select(*keep, "_obj", *[F.col(f"_t_{name}") for name, t in fields if t != "string"],
                          *[_convert(F.col(f"_t_{name}"), t).alias(name) for name, t in fields])
     bad = [F.when(F.col(f"_t_{name}").isNotNull() & F.col(name).isNull(), F.lit(name))
@@ -93,26 +124,8 @@ def parse_records(df: DataFrame, text_col: str, fields: list[tuple[str, str]]) -
     return out.withColumn("_status", status).drop("_obj")
 
 
-def parse_records_by_paths(df: DataFrame, text_col: str, fields: list[tuple[str, str]],
-                           paths: list[str]) -> DataFrame:
-    """Like ``parse_records``, but field i takes the value at JSONPath ``paths[i]``
-    (for example ``$['userId']`` or ``$.user.id``), as a JSONPaths mapping file
-    lists them. The record is parsed once into a VARIANT and each path is
-    looked up in it.
-    """
-    if len(paths) != len(fields):
-        raise ValueError(f"{len(paths)} paths for {len(fields)} fields")
-    text = F.col(text_col)
-    keep = [F.col(c) for c in df.columns]
-    parsed = df.select(*keep, F.try_parse_json(text).alias("_v"),
-                       (text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")).alias("_braced"))
-    as_text = parsed.select(*keep, F.to_json(F.struct(*[
-        F.try_variant_get(F.col("_v"), path, "string").alias(name) for (name, _), path in zip(fields, paths)]))
-        .alias("_mapped"), (F.col("_v").isNotNull() & F.col("_braced")).alias("_ok"))
-    # Re-read the mapped fields as one flat object, then apply the usual rules.
-    flat = parse_records(as_text, "_mapped", fields)
-    return (flat.withColumn("_status", F.when(~F.col("_ok"), F.lit(NOT_JSON)).otherwise(F.col("_status")))
-            .drop("_mapped", "_ok"))
+def _texts(names: list[str]) -> ArrayType:
+    return ArrayType(StructType([StructField(name, StringType()) for name in names]))
 
 
 def parse_log_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
@@ -125,6 +138,13 @@ def parse_song_docs(docs: DataFrame, text_col: str = "body") -> DataFrame:
     return parse_records(docs, text_col, SONG_FIELD_TYPES)
 
 
+def read_lines(spark: SparkSession, prefix: str) -> DataFrame:
+    """The lines of every file under ``prefix``, at any depth, as ``line``; large files
+    are read in pieces. Names starting with '_' or '.' are skipped by Spark."""
+    return (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(prefix)
+            .select(F.col("value").alias("line")))
+
+
 def read_log_files(spark: SparkSession, prefix: str) -> DataFrame:
     """Every file under ``prefix``, at any depth, as (file, line_no, line) rows.
 

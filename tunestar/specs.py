@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
-    DataType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+    DataType, DateType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
     TimestampNTZType,
 )
 
@@ -20,6 +20,7 @@ _TYPES: dict[str, DataType] = {
     "string": StringType(),
     "double": DoubleType(),
     "timestamp_ntz": TimestampNTZType(),
+    "date": DateType(),
     "decimal(18,0)": DecimalType(18, 0),
 }
 
