@@ -136,14 +136,13 @@ def enriched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows with the listener's latest profile, song title and artist name."""
     events = cleaned_events(spark, data_dir, strict=True)
     songs = cleaned_catalog(spark, data_dir)
-    fact = enforce_not_null(songplay_rows(events, songs), SONGPLAY.required, SONGPLAY.name)
+    # The played song is the record's title, and names are added to the catalog before plays multiply it.
+    named = songs.drop("artist_name").join(artist_names(songs), "artist_id", "left")
+    fact = enforce_not_null(songplay_rows(events, named, keep=("song", "artist_name")), SONGPLAY.required, SONGPLAY.name)
     users = users_latest_rows(raw_events(spark, data_dir)).select("user_id", "first_name", "last_name", "gender")
-    titles = songs.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.min("title").alias("title"))
-    artists = artist_names(songs)
-    return (fact.join(users, "user_id", "left").join(titles, "song_id", "left")
-            .join(artists, "artist_id", "left")
+    return (fact.join(users, "user_id", "left")
             .select("start_time", "user_id", "first_name", "last_name", "gender", "level", "song_id",
-                    "title", "artist_id", "artist_name", "session_id", "location"))
+                    F.col("song").alias("title"), "artist_id", "artist_name", "session_id", "location"))
 
 
 def plays_by_gender_level(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,15 +58,12 @@ def required_column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
                       nulls("artist_id").alias("artist_id"), nulls("duration").alias("duration"),
                       nulls("artist_name").alias("name"))
 
-    def rows(df, table, pairs):
-        return df.select(F.explode(F.array(*[
-            F.struct(F.lit(table).alias("table_name"), F.lit(out).alias("column_name"),
-                     F.col(src).cast("bigint").alias("violations")) for out, src in pairs])).alias("r")).select("r.*")
+    def rows(counts, columns):
+        return counts.select(F.explode(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                     F.col(column).cast("bigint").alias("violations")) for table, column in columns])).alias("r")).select("r.*")
 
-    return (rows(fact, "songplay", [("start_time", "start_time"), ("user_id", "user_id"), ("level", "level"),
-                                    ("session_id", "session_id")])
-            .unionByName(rows(ev, "users", [("level", "level")]))
-            .unionByName(rows(ev, "time", [("start_time", "start_time")]))
-            .unionByName(rows(cat, "song", [("song_id", "song_id"), ("title", "title"),
-                                            ("artist_id", "artist_id"), ("duration", "duration")]))
-            .unionByName(rows(cat, "artist", [("artist_id", "artist_id"), ("name", "name")])))
+    return (rows(fact, [("songplay", "start_time"), ("songplay", "user_id"), ("songplay", "level"), ("songplay", "session_id")])
+            .unionByName(rows(ev, [("users", "level"), ("time", "start_time")]))
+            .unionByName(rows(cat, [("song", "song_id"), ("song", "title"), ("song", "artist_id"), ("song", "duration"),
+                                    ("artist", "artist_id"), ("artist", "name")])))

@@ -41,13 +41,14 @@ def songplay_rows(events: DataFrame, songs: DataFrame, keep: tuple[str, ...] = (
     repeated rows on either side multiply and NULL titles never match. Catalyst
     pushes the page filter into the scan and adds IS NOT NULL on both keys;
     adaptive execution picks broadcast or sort-merge from runtime sizes and
-    splits skewed (hit) titles. ``keep`` names event columns to carry along.
+    splits skewed (hit) titles. ``keep`` names further
+    columns of either side to carry along.
     """
     p = plays(events).select(
         epoch_ms_to_second("ts").alias("start_time"),
         F.col("userId").alias("user_id"), "level", "sessionId", "location", "userAgent",
-        F.col("song"), *keep)
-    s = songs.select("title", "song_id", "artist_id")
+        F.col("song"), *[c for c in keep if c in events.columns and c != "song"])
+    s = songs.select("title", "song_id", "artist_id", *[c for c in keep if c in songs.columns])
     return join_on_title(p, s).select(
         "start_time", "user_id", "level", "song_id", "artist_id",
         F.col("sessionId").alias("session_id"), "location",
