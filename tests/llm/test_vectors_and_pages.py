@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tunestar.llm.near_vectors import near_duplicate_vectors
+from tunestar.llm.near_vectors import _gatherings, near_duplicate_vectors
 from tunestar.llm.vector_search import nearest_neighbours
 from tunestar.llm.warc import read_archive, write_archive
 from tunestar.session import new_run_dir
@@ -53,6 +53,18 @@ def test_near_duplicate_vectors_equal_brute_force(vectors, rows):
     assert near_duplicate_vectors(vectors.where("false")).count() == 0
 
 
+
+def test_near_vectors_meet_in_a_bucket_that_an_unlike_vector_leads(spark):
+    rnd = np.random.default_rng(2)
+    leader, near = rnd.integers(0, 256, (2, 64)).astype(np.uint8)
+    near[:2] = leader[:2]
+    other = near.copy()
+    other[2::2] ^= 1  # the near vectors share the first key only
+    made = [(k, 0, bytearray(r.tobytes())) for k, r in enumerate((leader, near, other))]
+    got = _gatherings(spark.createDataFrame(made, "id long, label int, code binary"), 2, 32).collect()
+    assert {tuple(r) for r in got} == {(1, 1), (1, 2)}
+
+
 def test_neighbours_equal_brute_force(vectors, rows):
     able = [r for r in rows if r[0] < 1000 or r[0] == 2000]
     ids, values = np.array([r[0] for r in able]), np.array([r[1] for r in able])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tunestar.llm.columns import col, saved
 from tunestar.llm.graph import components
-from tunestar.llm.leaders import cells, in_cells, whole_cells
+from tunestar.llm.leaders import cells, gatherings, in_cells, whole_cells
 
 # Vectors that the rotations are learned from, at most about this many.
 SAMPLE = 10_000
@@ -88,34 +88,16 @@ def _encoder(sample: np.ndarray, bits: int):
     return encode
 
 
-def _distance(code: str, other: str) -> Column:
-    """Share of differing bits of two codes."""
-
-    @F.arrow_udf("double")
-    def differing(a: pa.Array, b: pa.Array) -> pa.Array:
-        if not len(a):
-            return pa.array([], pa.float64())
-        rows = lambda x: np.frombuffer(b"".join(x.to_pylist()), dtype=np.uint8).reshape(len(x), -1)
-        differ = np.bitwise_count(rows(a) ^ rows(b))
-        return pa.array(differ.sum(axis=1) / (8.0 * differ.shape[1]))
-
-    return differing(code, other)
-
-
-def _gatherings(coded: DataFrame, width: int, tables: int) -> DataFrame:
-    """Vectors under the leaders of their buckets, leaders included: (leader, id)."""
-    keys = F.transform(F.sequence(F.lit(0), F.lit(tables - 1)),
-                       lambda k: F.struct(k.alias("t"), F.substring("code", k * width + 1, F.lit(width)).alias("key")))
-    banded = coded.select("id", "label", F.explode(keys).alias("k")).select("id", "label", "k.t", "k.key")
-    led = (banded.groupBy("label", "t", "key").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
-           .where("n > 1").drop("n"))
-    met = banded.join(led, ["label", "t", "key"]).where("id <> leader").select("leader", "id").distinct()
-    codes = coded.select("id", "code")
-    near = (met.join(codes, "id")
-            .join(codes.select(F.col("id").alias("leader"), F.col("code").alias("code2")), "leader")
-            .where(_distance("code", "code2") <= FAR).select("leader", "id"))
-    near = saved(near)
-    return near.union(near.select("leader", F.col("leader").alias("id")).distinct())
+def _differing(codes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Share of differing bits of codes."""
+    return np.bitwise_count(codes ^ others).sum(axis=1) / (8.0 * codes.shape[1])
+
+
+def _gatherings(coded: DataFrame, width: int, tables: int, near: float = FAR) -> DataFrame:
+    """Vectors under the leaders that they are compared with, leaders included: (leader, id)."""
+    key = lambda k: F.xxhash64("label", k, F.substring("code", k * width + 1, F.lit(width)))
+    found = saved(gatherings(coded, key, tables, _differing, near, max(FAR, near)))
+    return found.union(found.select("leader", F.col("leader").alias("id")).distinct())
 
 
 def _local_components(linked: np.ndarray) -> np.ndarray:
