@@ -53,6 +53,18 @@ def test_near_duplicate_vectors_equal_brute_force(vectors, rows):
     assert near_duplicate_vectors(vectors.where("false")).count() == 0
 
 
+def test_near_pairs_are_found_among_vectors_with_a_common_direction(spark):
+    rnd = np.random.default_rng(11)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    common = unit(rnd.normal(size=64))
+    first = unit(2 * common + unit(rnd.normal(size=(2000, 64))))
+    aside = rnd.normal(size=first.shape)
+    aside = unit(aside - (aside * first).sum(axis=1, keepdims=True) * first)
+    second = 0.982 * first + math.sqrt(1 - 0.982 ** 2) * aside
+    made = [(k, [float(x) for x in v], 0) for k, v in enumerate(np.vstack([first, second]))]
+    got = {r["id"]: r["n_links"] for r in near_duplicate_vectors(spark.createDataFrame(made, SCHEMA)).collect()}
+    assert [k for k in range(4000) if not got[k]] == []
+
 
 def test_near_vectors_meet_in_a_bucket_that_an_unlike_vector_leads(spark):
     rnd = np.random.default_rng(2)

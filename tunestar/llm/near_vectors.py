@@ -27,7 +27,12 @@ from tunestar.llm.leaders import cells, gatherings, in_cells, whole_cells
 SAMPLE = 10_000
 # Chance at most that two vectors exactly at the threshold meet in no table.
 MISS = 1e-6
-# Share of code bits in which a vector and the leader of its bucket may differ.
+# Pairs, and bits of their codes at least, that this chance is measured on.
+PROBES = 10_000
+PROBE_BITS = 512
+# Tables beyond which keys of a width are never the cheapest.
+MOST_TABLES = 1 << 16
+# Share of code bits in which a vector and the leader of its bucket may differ, unless near pairs differ in more.
 FAR = 0.25
 
 
@@ -64,28 +69,89 @@ def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 30) -> tuple[np.
     return mean, axes.T @ turn
 
 
-def _tables(rows: int, cosine: float) -> tuple[int, int]:
-    """Bytes per key, so that buckets stay small, and the number of tables."""
-    width = max(1, math.ceil((math.log2(max(rows, 2)) + 3) / 8))
-    agree = (1 - math.acos(cosine) / math.pi) ** (8 * width)
-    return width, math.ceil(math.log(MISS) / math.log(1 - agree))
+def _partners(rows: np.ndarray, cosine: float, seed: int) -> np.ndarray:
+    """For each unit row a unit vector at exactly this cosine, to a random side."""
+    aside = np.random.default_rng(seed).normal(size=rows.shape)
+    aside -= (aside * rows).sum(axis=1, keepdims=True) * rows
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+    return cosine * rows + math.sqrt(max(0.0, 1 - cosine ** 2)) * aside
 
 
-def _encoder(sample: np.ndarray, bits: int):
-    """Column function that packs each vector's code, of ``bits`` bits at least."""
-    count = math.ceil(bits / sample.shape[1])
-    learned = [learn_rotation(sample, seed) for seed in range(count)]
-    turn = np.hstack([r for _, r in learned])
-    shift = np.concatenate([m @ r for m, r in learned])
+def _tables_needed(missed: np.ndarray) -> float:
+    """Tables after which a pair shares no key with a chance below MISS.
 
-    @F.arrow_udf("binary")
-    def encode(vectors: pa.Array) -> pa.Array:
-        if not len(vectors):
-            return pa.array([], pa.binary())
-        packed = np.packbits(unit(matrix(vectors)) @ turn > shift, axis=1)
-        return pa.array([row.tobytes() for row in packed], pa.binary())
+    ``missed`` says per pair and table whether the keys differ. Some pairs miss
+    more often than others, so the chance follows from a beta-binomial
+    distribution of the mean and spread measured.
+    """
+    count = missed.shape[1]
+    shares = 1 - missed.mean(axis=1)
+    mean = shares.mean()
+    if mean in (0, 1):
+        return 1 if mean else math.inf
+    spread = (shares.var() / (mean * (1 - mean)) - 1 / count) / (1 - 1 / count)
+    weight = 1 / min(max(spread, 1e-6), 1 - 1e-6) - 1
+    steps = np.arange(MOST_TABLES)
+    chance = np.cumsum(np.log1p(-mean * weight / (weight + steps)))
+    enough = np.flatnonzero(chance < math.log(MISS))
+    return int(enough[0]) + 1 if len(enough) else math.inf
+
+
+class Coding:
+    """Binary codes of vectors, and how many keys of which width they are cut into.
+
+    Codes are cut at the sample's mean, which turns near pairs further apart the
+    closer they are to it. So the number of tables is measured on the codes: of
+    sampled vectors and partners at exactly the threshold, both for all and for
+    those nearest the mean. Where wide keys would take too many tables, narrower
+    ones with fuller buckets do; with no bits at all, a label is one bucket.
+    """
 
-    return encode
+    def __init__(self, sample: np.ndarray, rows: int, cosine: float):
+        self.sample, self.turn, self.shift = sample, np.zeros((sample.shape[1], 0)), np.zeros(0)
+        self._extend(PROBE_BITS)
+        from_mean = np.linalg.norm(sample - sample.mean(axis=0), axis=1)
+        nearest = np.argsort(from_mean)[:max(1, len(sample) // 100)]
+        differing = []
+        for seed, chosen in enumerate((np.arange(len(sample)), nearest)):
+            vectors = sample[np.resize(chosen, PROBES)]
+            differing.append(self.bits(vectors) != self.bits(_partners(vectors, cosine, seed)))
+        # share of bits in which a pair at the threshold differs at most
+        shares = [d.mean(axis=1) for d in differing]
+        self.near = min(1.0, max(max(x.max(), x.mean() + 6 * x.std()) for x in shares))
+        best = 1 + rows / 8
+        self.width, self.tables = 0, 1
+        for width in range(1, math.ceil((math.log2(max(rows, 2)) + 3) / 8) + 1):
+            cut = [d[:, :d.shape[1] // (8 * width) * 8 * width].reshape(len(d), -1, 8 * width).any(axis=2) for d in differing]
+            tables = max(map(_tables_needed, cut))
+            # a row for each table costs about as much as comparing eight codes
+            cost = tables * (1 + rows / 256 ** width / 8)
+            if cost < best:
+                best, self.width, self.tables = cost, width, tables
+        self._extend(8 * self.width * self.tables)
+
+    def _extend(self, bits: int) -> None:
+        """Learn further rotations until codes have ``bits`` bits at least."""
+        size = self.sample.shape[1]
+        learned = [learn_rotation(self.sample, seed) for seed in range(len(self.shift) // size, math.ceil(bits / size))]
+        self.turn = np.hstack([self.turn, *(r for _, r in learned)])
+        self.shift = np.concatenate([self.shift, *(m @ r for m, r in learned)])
+
+    def bits(self, vectors: np.ndarray) -> np.ndarray:
+        return vectors @ self.turn > self.shift
+
+    def encoder(self):
+        """Column function that packs each vector's code."""
+        turn, shift = self.turn, self.shift
+
+        @F.arrow_udf("binary")
+        def encode(vectors: pa.Array) -> pa.Array:
+            if not len(vectors):
+                return pa.array([], pa.binary())
+            packed = np.packbits(unit(matrix(vectors)) @ turn > shift, axis=1)
+            return pa.array([row.tobytes() for row in packed], pa.binary())
+
+        return encode
 
 
 def _differing(codes: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -173,15 +239,15 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         return rows.select("id", none, F.col("id").alias("component"), F.lit(True).alias("kept"))
     able = able.where(F.size("vector") == sizes["d"])
     largest = able.groupBy("label").count().agg(F.max("count")).first()[0]
-    width, tables = _tables(largest, cosine)
     share = min(1.0, SAMPLE / sizes["count"])
     sample = able.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("vector").toArrow()
     if sample.num_rows < 2:
         sample = able.select("vector").limit(2).toArrow()
-    encode = _encoder(unit(matrix(sample["vector"].combine_chunks())), 8 * width * tables)
+    coding = Coding(unit(matrix(sample["vector"].combine_chunks())), largest, cosine)
+    encode = coding.encoder()
     classes = saved(able.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("n")))
     coded = saved(classes.select("id", "label", encode("vector").alias("code")))
-    found = saved(_compare(saved(_gatherings(coded, width, tables)), classes, cosine))
+    found = saved(_compare(saved(_gatherings(coded, coding.width, coding.tables, coding.near)), classes, cosine))
     facts = (classes.join(found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links")), "id", "left")
              .join(components(found).withColumnRenamed("node", "id"), "id", "left")
              .select("label", "vector", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
