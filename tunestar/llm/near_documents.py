@@ -5,9 +5,10 @@ register per hash function: the exponent, on a scale of fine powers, of the
 smallest exponential hash value over the set, cut off at both ends. The
 registers of a union are the larger of both, so sketches can be merged, and two
 registers agree about as often as the sets overlap, so bands of registers find
-similar documents. For documents that meet in a band, the likelihood of all
-registers together estimates the overlap; pairs far apart go no further. All
-others are compared exactly, on their full sets.
+similar documents. For documents that meet in a band, the share of all registers
+that differ tells how far apart they are; pairs far apart go no further. All
+others are compared exactly, on their full sets. With the set sizes, the
+likelihood of all registers together estimates the overlap more closely.
 
 Documents with equal sets are one class and are compared once. Only links that
 hold a group together leave a comparison, never all pairs of a group.
@@ -15,6 +16,7 @@ hold a group together leave a comparison, never all pairs of a group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from tunestar.llm import textscan
 from tunestar.llm.columns import col, saved
 from tunestar.llm.graph import components
-from tunestar.llm.leaders import cells, in_cells, whole_cells
+from tunestar.llm.leaders import cells, gatherings, in_cells, whole_cells
 
 REGISTERS = 96
 # Registers per band. Two documents at similarity 0.8 miss all 24 bands of four
@@ -34,8 +36,10 @@ BAND = 4
 # Ratio between neighbouring register values.
 STEP = 1.001
 # A document whose sketch puts it below this similarity to the leader of a band
-# met it by chance; its own near copies meet it under other leaders.
+# met it by chance; it meets its own near copies in that band without the leader.
 FAR = 0.3
+# Chance at most that sketches rule out a pair exactly at the threshold.
+MISS = 1e-6
 
 _SHIFT = 40_000
 _TOP = 65_535
@@ -119,32 +123,26 @@ def shingle_set(text: Column, shingle_words: int = 5) -> Column:
     return packed(text)
 
 
-def _similarity(a: Column, b: Column, size_a: Column, size_b: Column) -> Column:
-    @F.arrow_udf("double")
-    def likely(left: pa.Array, right: pa.Array, n_left: pa.Array, n_right: pa.Array) -> pa.Array:
-        if not len(left):
-            return pa.array([], pa.float64())
-        rows = lambda x: np.frombuffer(b"".join(x.to_pylist()), dtype=np.uint16).reshape(len(x), -1)
-        return pa.array(likely_similarity(rows(left), rows(right), n_left.to_numpy(), n_right.to_numpy()))
+def _differing(codes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Share of differing registers, a metric that estimates one minus the similarity."""
+    return (codes.view(np.uint16) != others.view(np.uint16)).mean(axis=1)
 
-    return likely(a, b, size_a, size_b)
 
+def _most_differing(percent: int) -> float:
+    """Share of registers in which sets at a similarity differ at most, but for a chance of MISS."""
+    chance, tail = 1 - percent / 100, 1.0
+    for n in range(REGISTERS):
+        tail -= math.comb(REGISTERS, n) * chance ** n * (1 - chance) ** (REGISTERS - n)
+        if tail < MISS:
+            return n / REGISTERS
+    return 1.0
 
-def _gatherings(classes: DataFrame) -> DataFrame:
-    """Classes under the leaders of their bands: distinct (leader, id)."""
-    hashes = F.transform(
-        F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)),
-        lambda k: F.xxhash64(k, F.substring("registers", k * 2 * BAND + 1, F.lit(2 * BAND))))
-    banded = classes.select("id", F.explode(hashes).alias("band"))
-    led = (banded.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
-           .where("n > 1").drop("n"))
-    met = banded.join(led, "band").where("id <> leader").select("leader", "id").distinct()
-    facts = classes.select("id", "n", "registers")
-    return (met.join(facts, "id")
-            .join(facts.select(F.col("id").alias("leader"), F.col("n").alias("n2"),
-                               F.col("registers").alias("registers2")), "leader")
-            .where(_similarity(F.col("registers"), F.col("registers2"), F.col("n"), F.col("n2")) >= FAR)
-            .select("leader", "id"))
+
+def _gatherings(classes: DataFrame, percent: int = 80) -> DataFrame:
+    """Classes under the leaders that they are compared with: distinct (leader, id)."""
+    key = lambda k: F.xxhash64(k, F.substring("registers", k * 2 * BAND + 1, F.lit(2 * BAND)))
+    near = _most_differing(percent)
+    return gatherings(classes.withColumn("code", F.col("registers")), key, REGISTERS // BAND, _differing, near, max(1 - FAR, near))
 
 
 def _links_of_cell(ids: np.ndarray, parts: np.ndarray, sets: list[np.ndarray],
@@ -219,7 +217,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      .select("id", F.col("s.n"), F.col("s.print"), F.col("s.registers")))
     filled = sketched.where("n > 0 and id is not null")
     classes = saved(filled.groupBy("print", "n").agg(F.min("id").alias("id"), F.first("registers").alias("registers")))
-    members = saved(_gatherings(classes))
+    members = saved(_gatherings(classes, percent))
     asked = members.select("id").union(members.select("leader")).distinct()
     sets = (named.join(asked, "id").dropDuplicates(["id"])
             .select("id", shingle_set(F.col("text"), shingle_words).alias("items")))
