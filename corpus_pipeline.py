@@ -6,7 +6,7 @@ and read again, so a lost executor costs one stage's tasks at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.llm import language
@@ -18,7 +18,7 @@ from tunestar.llm.near_documents import near_duplicates
 from tunestar.llm.queries import documents, repeating_weight
 from tunestar.session import new_run_dir
 
-# Dropped ids up to which they are broadcast; more are joined by shuffling.
+# Dropped rows up to which they are broadcast; more are joined by shuffling.
 BROADCAST_ROWS = 500_000
 
 
@@ -34,10 +34,22 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Stored documents with ``_row``, a number of their own made of their file's and their place in it."""
+    placed = docs.withColumns({"_file": F.col("_metadata.file_path"), "_place": F.col("_metadata.row_index")})
+    files = saved(placed.select("_file").distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file"))))
+    # one row per file
+    return placed.join(F.broadcast(files), "_file").withColumn("_row", F.col("_number") * F.lit(1 << 36) + F.col("_place"))
+
+
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    dropped = saved(near_duplicates(docs).where("not kept").select(F.col("id").alias("doc_id")))
-    return docs.join(small(dropped, BROADCAST_ROWS), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates.
+
+    Rows of ``docs``, read from Parquet files, count one by one, whatever their ids.
+    """
+    rows = numbered(docs)
+    dropped = saved(near_duplicates(rows, "_row").where("not kept").select(F.col("id").alias("_row")))
+    return rows.join(small(dropped, BROADCAST_ROWS), "_row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
