@@ -96,18 +96,36 @@ class Notices:
         # a block that misses all of these words cannot hold enough of the others
         self.prefixes = [s[:len(s) - n + 1] for s, n in zip(self.sets, self.needed)]
         self.step = max(len(text.split()) for _, text in notices)
+        # notices so alike that a block of one holds enough words of the other
+        alike = [[b for b in self.sets if b is not a and len(np.intersect1d(a, b)) >= n] for a, n in zip(self.sets, self.needed)]
+        none = np.zeros(0, dtype=np.int64)
+        self.own_words = [np.unique(np.concatenate([none, *(np.setdiff1d(a, b) for b in others)]))
+                          for a, others in zip(self.sets, alike)]
+        self.added_words = [np.unique(np.concatenate([none, *(np.setdiff1d(b, a) for b in others if np.isin(a, b).all())]))
+                            for a, others in zip(self.sets, alike)]
+
+    @staticmethod
+    def _only_within_others(at: np.ndarray, ranks: np.ndarray, rare: np.ndarray, added: np.ndarray) -> bool:
+        """Whether a block quotes a notice no more often than longer notices that include it."""
+        places = at[np.isin(ranks, added)]
+        if not len(places):
+            return False
+        longer = 1 + np.count_nonzero(np.diff(places) > 2)
+        return np.median(np.unique(ranks[np.isin(ranks, rare)], return_counts=True)[1]) <= longer
 
     def search(self, hashes: np.ndarray) -> dict[str, float]:
         """Largest share of each notice held by a block of one document's words.
 
         Blocks are twice as long as the longest notice and begin every half
-        block, so every passage as long as a notice lies within one.
+        block, so every passage as long as a notice lies within one. Of notices
+        that differ in a few words, a block must hold the words that tell them apart.
         """
         at, which = _member(hashes, self.words)
         if not len(at):
             return {}
         ranks, found = self.rank[which], {}
-        for label, own, needed, prefix in zip(self.labels, self.sets, self.needed, self.prefixes):
+        for label, own, needed, prefix, telling, added in zip(
+                self.labels, self.sets, self.needed, self.prefixes, self.own_words, self.added_words):
             rare = at[np.isin(ranks, prefix)]
             for block in np.unique(np.concatenate([rare // self.step, rare // self.step - 1])).tolist():
                 first, last = np.searchsorted(at, (block * self.step, (block + 2) * self.step))
@@ -118,7 +136,8 @@ class Notices:
                 if not len(place) or len(own) - place[0] < needed:
                     continue
                 overlap = len(np.intersect1d(own, held, assume_unique=True))
-                if overlap >= needed:
+                if (overlap >= needed and np.isin(telling, held).all()
+                        and not self._only_within_others(at[first:last], ranks[first:last], prefix, added)):
                     found[label] = max(found.get(label, 0.0), overlap / len(own))
         return found
 
