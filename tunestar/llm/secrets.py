@@ -43,6 +43,9 @@ CLASSES = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z0-9+/_=-]+$", 3.7))
 # Runs that are no secrets: words, numbers, and words or numbers joined by signs.
 ALLOWED = (r"^[A-Za-z]+$", r"^[0-9]+$", r"^([A-Za-z]+|[0-9]+)([-_/=+]+([A-Za-z]+|[0-9]+))*[-_/=+]*$")
 
+# A change of case inside a word that does not begin a part of several letters.
+MIXED = r"[a-z][A-Z](?![a-z]{2})|[A-Z]{2}[a-z]|[A-Z][a-z][A-Z]"
+
 
 def _matches(text: Column, form: Form, order: int, shortcut: str) -> Column:
     """Spans of a pattern's matches: the pieces between them give the positions."""
@@ -94,7 +97,7 @@ def window_entropy(run: Column, window: int = WINDOW) -> Column:
 
 
 def _looks_random(run: Column) -> Column:
-    allowed = run.rlike("|".join(ALLOWED))
+    allowed = run.rlike("|".join(ALLOWED)) & ~run.rlike(MIXED)
     threshold = F.coalesce(*[F.when(run.rlike(pattern), F.lit(bits)) for pattern, bits in CLASSES])
     return F.when(~allowed, window_entropy(run) >= threshold).otherwise(False)
 
