@@ -117,3 +117,11 @@ def test_archive_round_trip(spark):
     empty = new_run_dir(spark, "test") + "/archive"
     write_archive(pages.where("false"), empty)
     assert read_archive(spark, empty).count() == 0
+
+
+def test_far_off_and_missing_ids_do_not_crowd_a_shard(spark):
+    made = [(k, "u", f"{k}" * 400) for k in range(60)] + [(10 ** 15, "u", "")] + [(None, f"u{k}", "x" * 900) for k in range(60)]
+    pages = spark.createDataFrame(made, "page_id long, url string, html string")
+    files = write_archive(pages, new_run_dir(spark, "test") + "/archive", shard_bytes=5000).collect()
+    assert sum(r["records"] for r in files) == len(made)
+    assert max(r["records"] for r in files) < 20

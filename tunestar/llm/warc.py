@@ -12,13 +12,16 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import uuid
 import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +32,8 @@ SHARD_BYTES = 32 << 20
 FILE_BYTES = 64 << 20
 # Ranges of ids whose sizes are summed to cut shards.
 RANGES = 4096
+# Ids that the ranges are cut by, at most about this many.
+SAMPLE = 200_000
 # Payloads shorter than this are always stored in full.
 SHORTEST_REPEAT = 1000
 # Repeats up to which their list is broadcast; more are joined by shuffling.
@@ -80,15 +85,23 @@ def _repeats(pages: DataFrame) -> DataFrame:
 
 def _sharded(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
     """Pages with their shard: ranges of ids of about equal size, the same in every run."""
-    ends = pages.agg(F.min("id"), F.max("id")).first()
-    low, width = ends[0] or 0, max(1, -(-((ends[1] or 0) - (ends[0] or 0) + 1) // RANGES))
-    part = F.coalesce(F.floor((F.col("id") - low) / width), F.lit(0)).cast("int")
-    sizes = pages.groupBy(part.alias("part")).agg(F.sum(F.octet_length("payload") + 500).alias("n"))
+    known = pages.select("id").where("id is not null")
+    share = min(1.0, SAMPLE / max(1, known.count()))
+    # chosen by hash, so that ranges do not depend on how pages are partitioned
+    sample = np.sort(known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).toArrow()["id"].to_numpy())
+    cuts = np.unique(sample[np.arange(1, RANGES) * len(sample) // RANGES].astype(np.float64)) if len(sample) else np.zeros(1)
+    ranges = Bucketizer(splits=[-math.inf, *cuts.tolist(), math.inf], inputCol="_at", outputCol="_range")
+    pages = ranges.transform(pages.withColumn("_at", F.coalesce(F.col("id").cast("double"), F.lit(0.0))))
+    # pages without an id come first, dealt by what they hold
+    part = (F.when(F.col("id").isNull(), -1 - F.pmod(F.xxhash64("url", "payload"), F.lit(RANGES)))
+            .otherwise(F.col("_range")).cast("int"))
+    pages = pages.withColumn("part", part).drop("_at", "_range")
+    sizes = pages.groupBy("part").agg(F.sum(F.octet_length("payload") + 500).alias("n"))
     shards = saved(sizes.withColumn("shard", F.floor((F.sum("n").over(Window.orderBy("part")) - F.col("n")) / shard_bytes).cast("int"))
                    .select("part", "shard"))
     count = shards.agg(F.max("shard")).first()[0]
     # one row per range at most
-    return pages.withColumn("part", part).join(F.broadcast(shards), "part").drop("part"), (count or 0) + 1
+    return pages.join(F.broadcast(shards), "part").drop("part"), (count or 0) + 1
 
 
 def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
