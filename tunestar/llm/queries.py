@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from tunestar.llm import language
 from tunestar.llm.bpe import Tokenizer
+from tunestar.llm.clusters import cluster
+from tunestar.llm.grid import on_grid
 from tunestar.llm.licenses import license_notices
 from tunestar.llm.line_dedup import drop_repeated_lines
 from tunestar.llm.mixing import mix_sources, plain_text_quality
 from tunestar.llm.near_documents import near_duplicates
 from tunestar.llm.near_vectors import near_duplicate_vectors
+from tunestar.llm.passages import remove_repeated_passages
 from tunestar.llm.secrets import find_secrets
 from tunestar.llm.vector_search import nearest_neighbours
 from tunestar.llm.warc import read_archive, write_archive
+from tunestar.llm.whitening import whiten
 from tunestar.session import new_run_dir
 from tunestar.sources.tables import read_table
 
@@ -106,3 +110,22 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
                         count("hex").alias("n_hex"), F.sha2(places(F.col("secrets")), 256).alias("base_sha256"),
                         places(F.array_sort(F.concat("secrets", "random"))).alias("spans"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages of 100 bytes that start earlier are gone."""
+    left = remove_repeated_passages(documents(spark, data_dir), size=100)
+    return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding among 16, with how tight the clusters are."""
+    found = cluster(read_table(spark, data_dir, "embeddings"), clusters=16, rounds=3)
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 leading components of every embedding, uncorrelated and of unit variance."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return whiten(vectors.select("vec_id", on_grid(F.col("embedding"), steps=64, shift=1_000_000).alias("x"))).withColumnRenamed("id", "vec_id")
