@@ -20,6 +20,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -194,7 +195,7 @@ class SuffixLevels:
         """Take in a batch whose ids are above those of earlier ones; return by ``id`` what it repeats."""
         alike = Window.partitionBy("head", "body").orderBy("id")
         later = F.when(F.row_number().over(alike) > 1, F.first("id").over(alike))
-        judged = found.repartition(self.buckets, "head").withColumn("owner", F.coalesce("owner", later))
+        judged = found.repartition(self.buckets, "head", "body").withColumn("owner", F.coalesce("owner", later))
         for older in self.firsts():
             judged = (judged.join(older.withColumnRenamed("id", "older"), ["head", "body"], "left")
                       .select("head", "body", "id", F.coalesce("older", "owner").alias("owner")))
@@ -234,7 +235,7 @@ class SuffixLevels:
     def _store(self, rows: DataFrame) -> str:
         name = f"{self.prefix}_{len(self.written)}_{uuid.uuid4().hex[:6]}"
         self.written.append(name)
-        rows.write.format("parquet").bucketBy(self.buckets, "head").sortBy("head", "body").saveAsTable(name)
+        rows.write.format("parquet").bucketBy(self.buckets, "head", "body").sortBy("head", "body").saveAsTable(name)
         return name
 
     def _drop(self, name: str) -> None:
@@ -381,17 +382,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     edges = sorted(set(able.agg(F.percentile_approx("id", cuts).alias("e")).first()["e"] or [])) if cuts else []
     levels = SuffixLevels(spark)
     try:
-        whole = None
+        whole = []
         for low, high in zip([None, *edges], [*edges, None]):
             batch = able if low is None else able.where(F.col("id") > low)
             batch = batch if high is None else batch.where(F.col("id") <= high)
-            found = levels.add(batch.mapInArrow(_sorted_suffixes(size), "head long, body long, id long, owner long"))
-            whole = found if whole is None else whole.union(found)
-        firsts = levels.firsts()
-        every = firsts[0]
-        for more in firsts[1:]:
-            every = every.union(more)
-        under = every.withColumn("n", F.count("*").over(Window.partitionBy("head"))).where("n > 1")
+            whole.append(levels.add(batch.mapInArrow(_sorted_suffixes(size), "head long, body long, id long, owner long")))
+        firsts = reduce(DataFrame.union, levels.firsts())
+        heads = firsts.groupBy("head").agg(F.count("*").alias("n")).where("n > 1")
+        under = firsts.join(heads, "head")
         shared = saved(under.groupBy("id").agg(
             F.collect_set("body").alias("bodies"),
             F.collect_set(F.when(F.col("n") > CROWD, F.col("body"))).alias("crowded")))
@@ -403,5 +401,5 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                .mapInArrow(_repeated_windows(size), "id long, body long, start int, stop int"))
     parts = (windows.groupBy("id").agg(F.collect_list(F.struct("body", "start", "stop")).alias("w"))
              .select("id", *(F.col(f"w.{name}").cast("array<long>").alias(name) for name in ("body", "start", "stop"))))
-    return (named.join(whole, "id", "left").join(saved(parts), "id", "left")
+    return (named.join(reduce(DataFrame.union, whole), "id", "left").join(saved(parts), "id", "left")
             .mapInArrow(_without(size), "id long, kept binary, n_bytes long, n_removed long, n_spans long"))
