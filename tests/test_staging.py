@@ -6,6 +6,7 @@ module over every line of the small and odd tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import re
@@ -22,7 +23,7 @@ from tunestar.sources.raw_json import (
     EVENT_FIELD_TYPES, SONG_FIELD_TYPES, parse_log_lines, parse_records_by_paths, parse_song_docs, read_log_files,
     read_song_files,
 )
-from tunestar.specs import STAGING_EVENTS
+from tunestar.specs import EVENT_FIELDS, STAGING_EVENTS
 
 INT_RANGE = {"int": (-2**31, 2**31 - 1), "bigint": (-2**63, 2**63 - 1)}
 INT_TEXT = re.compile(r"^\s*([+-]?[0-9]+)(?:\.0*)?\s*$")
@@ -281,3 +282,41 @@ def test_strict_build_rejects_a_bad_id_on_any_page(spark, tmp_path, small_dir):
     spark.read.parquet(f"{small_dir}/song_catalog.parquet").write.parquet(f"{tmp_path}/song_catalog.parquet")
     with pytest.raises(ConstraintError):
         star.build_songplay(spark, str(tmp_path))
+
+
+def _delivery(spark, folder, lines):
+    """A folder with delivered log lines, and song documents without any row."""
+    rows = [(f"f{k}", 1, dt.date(2020, 1, 1), line) for k, line in enumerate(lines)]
+    spark.createDataFrame(rows, "file string, line_no bigint, delivered_on date, line string").write.parquet(f"{folder}/log_deliveries.parquet")
+    (spark.createDataFrame([], "path string, delivered_on date, body string").write.parquet(f"{folder}/song_deliveries.parquet"))
+    return str(folder)
+
+
+GOOD_LINE = '{"page": "NextSong", "song": "a", "ts": 5, "userId": "1", "level": "free", "sessionId": 5}'
+
+
+def test_a_bad_line_fails_the_load_and_keeps_earlier_rows(spark, tmp_path):
+    # The second folder's line is cut off on purpose.
+    wh = Warehouse.fresh(spark, "fails")
+    assert staging.load_staging_events(spark, _delivery(spark, tmp_path / "good", [GOOD_LINE]), wh).count() == 1
+    with pytest.raises(staging.LoadError):
+        staging.load_staging_events(spark, _delivery(spark, tmp_path / "bad", [GOOD_LINE, GOOD_LINE[:20]]), wh)
+    with pytest.raises(staging.LoadError):
+        spark.createDataFrame([(GOOD_LINE[:20],)], "value string").write.text(str(tmp_path / "files"))
+        staging.load_events_by_paths(spark, str(tmp_path / "files"), [f"$.{name}" for name in EVENT_FIELDS], wh)
+    assert wh.count(STAGING_EVENTS) == 1
+
+
+def test_a_run_reports_whatever_makes_a_step_fail(spark, tmp_path):
+    # The greatest bigint is a valid ts, but no time can hold it.
+    folder = _delivery(spark, tmp_path, [GOOD_LINE.replace('"ts": 5', '"ts": 9223372036854775807')])
+    status = {r["table_name"]: r["status"] for r in pipeline.run_etl(spark, folder).collect()}
+    assert status.pop("time") == "failed" and set(status.values()) == {"loaded"} and len(status) == 6
+
+
+def test_paths_into_values_of_records_that_repeat_a_key(spark):
+    line = '{"ts": 1, "ts": 2, "ext": {"a.b": "x", "n": {"deep": 7}, "list": [4, 5]}, "other": null}'
+    paths = ["$.ts", "$['ext']['a.b']", "$.ext.n.deep", "$.ext.list[1]", "$.ext.none", "$.other.x"]
+    fields = [("ts", "int"), ("b", "string"), ("deep", "int"), ("item", "int"), ("none", "string"), ("x", "string")]
+    row = parse_records_by_paths(spark.createDataFrame([(line,)], "line string"), "line", fields, paths).first()
+    assert (row["_status"], row["ts"], row["b"], row["deep"], row["item"], row["none"], row["x"]) == ("ok", 2, "x", 7, 5, None, None)

@@ -70,3 +70,25 @@ def value_runs(rows: DataFrame, key: str, order: list[str], value: str, bucket:
                .select(key, value, *[c for c in order if c != value]))
     w = Window.partitionBy(key).orderBy(*order)
     return changes.select(key, value, F.col(t).alias("from_ts"), F.lead(t).over(w).alias("to_ts"))
+
+
+def earlier_values(rows: DataFrame, key: str, ts: str, values: list[str], bucket_ms: int = 3_600_000) -> DataFrame:
+    """What each of ``values`` was before every moment at which a key has a row.
+
+    Returns one row per key and ``ts``, each value being that of the key's latest
+    row with a smaller ``ts`` and a value there; of several such rows of one
+    moment, the smallest. Each value is found on its own; it is null if there was none.
+
+    Moments first look back within a bucket of time, then at the last values of
+    the key's earlier buckets.
+    """
+    moments = (rows.groupBy(key, ts).agg(*[F.min(v).alias(v) for v in values])
+               .withColumn("_b", F.floor(F.col(ts) / F.lit(bucket_ms))))
+    before = Window.partitionBy(key, "_b").orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
+    last = [F.max(F.when(F.col(v).isNotNull(), F.struct(ts, v)))[v].alias(f"_last_{v}") for v in values]
+    buckets = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    ended = (moments.groupBy(key, "_b").agg(*last)
+             .select(key, "_b", *[F.last(f"_last_{v}", ignorenulls=True).over(buckets).alias(f"_old_{v}") for v in values]))
+    return (moments.select(key, ts, "_b", *[F.last(v, ignorenulls=True).over(before).alias(v) for v in values])
+            .join(ended, [key, "_b"])
+            .select(key, ts, *[F.coalesce(v, f"_old_{v}").alias(v) for v in values]))

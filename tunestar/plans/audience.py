@@ -1,4 +1,4 @@
-"""What plays are worth: payouts to artists, skipped songs, and accounts that several people use."""
+"""What plays are worth and who listens together: payouts, skipped songs, shared accounts, listeners who meet."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tunestar.functions.numbers import listener_id
 from tunestar.functions.times import epoch_ms_to_time
 from tunestar.operators.cleaning import blanks_to_null
+from tunestar.operators.intervals import overlapping_pairs
 from tunestar.plans.common import is_play, listener_rows, raw_events
 
 
@@ -61,3 +62,17 @@ def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
             .where("peak_sessions >= 2")
             .select(F.col("uid").alias("user_id"), "sessions", "peak_sessions",
                     epoch_ms_to_time("peak.at").alias("peak_at"), "shared_ms"))
+
+
+def listening_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of listeners who hear the same song at the same time: how often, how many songs, and when first."""
+    plays = (listener_rows(spark, data_dir).where(is_play() & (F.col("length") > 0) & ~F.isnan("length")
+                                                  & F.col("song").isNotNull() & F.col("artist").isNotNull())
+             .select("uid", "ts", "song", "artist", (F.col("length") * 1000).alias("ms")).distinct())
+    met = overlapping_pairs(plays, ["song", "artist"], "uid", "ts", "ms")
+    by_song = (met.groupBy("uid_a", "uid_b", "song", "artist")
+               .agg(F.count(F.lit(1)).alias("meetings"), F.min("from_ms").alias("first")))
+    return (by_song.groupBy("uid_a", "uid_b")
+            .agg(F.sum("meetings").alias("meetings"), F.count(F.lit(1)).alias("songs"), F.min("first").alias("first"))
+            .select(F.col("uid_a").alias("user_a"), F.col("uid_b").alias("user_b"), "meetings", "songs",
+                    epoch_ms_to_time("first").alias("first_at")))

@@ -246,3 +246,45 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         for order, name, _ in FUNNEL_STAGES]))
     out = totals.select(F.col("active").alias("_all"), stages.alias("s"))
     return out.select("s.*", (F.col("s.sessions") / F.col("_all")).alias("share"))
+
+
+def plays_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and distinct listeners by month, level, gender and platform, with all subtotals.
+
+    ``totalled`` adds 8 for month, 4 for level, 2 for gender and 1 for platform
+    where a row sums over that column. Plays are counted per listener first, so
+    that only those counts are copied into the 16 groupings.
+    """
+    parts = ["month", "level", "gender", "platform"]
+    plays = with_listener(raw_events(spark, data_dir)).where(is_play() & F.col("ts").isNotNull())
+    counted = (plays.select(month_label(epoch_ms_to_time("ts")).alias("month"), blank_to_null("level").alias("level"),
+                            blank_to_null("gender").alias("gender"), platform_of("userAgent").alias("platform"), "uid")
+               .groupBy(*parts, "uid").agg(F.count(F.lit(1)).alias("n")))
+    return (counted.cube(*parts).agg(F.grouping_id().cast("int").alias("totalled"), F.sum("n").alias("plays"),
+                                     F.count_distinct("uid").alias("listeners"))
+            .select("totalled", *parts, "plays", "listeners"))
+
+
+WEEK_MS = 604_800_000
+
+
+def subscriber_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of first subscriptions that outlast each week since their start (product-limit estimate).
+
+    Subscriptions that are still running count as at risk up to the log's last moment.
+    """
+    rows = listener_rows(spark, data_dir).select("uid", "ts", "page", "level")
+    started = rows.where(F.col("level") == "paid").groupBy("uid").agg(F.min("ts").alias("start"))
+    over = (((F.col("page") == CANCEL_CONFIRMED_PAGE) & (F.col("ts") >= F.col("start")))
+            | ((F.col("level") == "free") & (F.col("ts") > F.col("start"))))
+    lived = rows.join(started, "uid").groupBy("uid", "start").agg(F.min(F.when(over, F.col("ts"))).alias("end"))
+    # one row, the last moment of the log
+    weeks = (lived.crossJoin(rows.agg(F.max("ts").alias("last")))
+             .groupBy(F.floor((F.coalesce("end", "last") - F.col("start")) / WEEK_MS).cast("int").alias("week"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count("end").alias("ended")))
+    # one row a week from here on
+    onwards = Window.orderBy("week").rowsBetween(0, Window.unboundedFollowing)
+    so_far = Window.orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    return (weeks.withColumn("at_risk", F.sum("n").over(onwards))
+            .withColumn("survival", F.product(1 - F.col("ended") / F.col("at_risk")).over(so_far))
+            .select("week", "at_risk", "ended", "survival"))

@@ -10,12 +10,14 @@ from tunestar.functions.numbers import listener_id
 from tunestar.functions.times import epoch_ms_to_time
 from tunestar.operators.cleaning import blanks_to_null
 from tunestar.operators.constraints import enforce_not_null
+from tunestar.operators.ordered import earlier_values
 from tunestar.operators.warehouse import Warehouse
 from tunestar.plans.catalog import artist_names
-from tunestar.plans.common import cleaned_catalog, cleaned_events, raw_events
+from tunestar.plans.common import cleaned_catalog, cleaned_events, is_play, raw_events
 from tunestar.plans.star import songplay_rows
 from tunestar.session import checkpoint_root
-from tunestar.sources.tables import accounts
+from tunestar.sources.raw_json import OK, parse_log_lines
+from tunestar.sources.tables import accounts, log_lines
 from tunestar.specs import SONGPLAY, TableSpec
 
 PROFILE = ["firstName", "lastName", "gender", "level"]
@@ -165,3 +167,20 @@ def plays_by_gender_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return (fact.join(gender, "user_id", "left")
             .groupBy("gender", "level")
             .agg(F.sum("_rows").cast("bigint").alias("plays"), F.count_distinct("user_id").alias("listeners")))
+
+
+def plays_with_profile_then(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every play of the raw log lines with the listener's profile, level and place at that moment.
+
+    A value that the play itself lacks is the listener's latest earlier one, from
+    any page and file. Lines that cannot be loaded are left out.
+    """
+    filled = [*PROFILE, "location"]
+    events = parse_log_lines(log_lines(spark, data_dir)).where((F.col("_status") == OK) & F.col("userId").isNotNull() & F.col("ts").isNotNull())
+    before = earlier_values(events, "userId", "ts", filled)
+    before = before.select("userId", "ts", *[F.col(c).alias(f"earlier_{c}") for c in filled])
+    then = lambda c: F.coalesce(c, f"earlier_{c}")
+    return (events.where(is_play()).join(before, ["userId", "ts"])
+            .select("file", "line_no", F.col("userId").alias("user_id"), F.col("sessionId").alias("session_id"),
+                    epoch_ms_to_time("ts").alias("played_at"), "song", then("firstName").alias("first_name"),
+                    then("lastName").alias("last_name"), *[then(c).alias(c) for c in ("gender", "level", "location")]))

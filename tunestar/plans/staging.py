@@ -8,7 +8,6 @@ the others to a quarantine table with a reason, in one pass over the input.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +23,6 @@ from tunestar.sources.raw_json import (
 from tunestar.sources.tables import load_history, log_deliveries, log_lines, song_deliveries, song_docs
 from tunestar.specs import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
-log = logging.getLogger(__name__)
-
 REJECT_MARK = "record rejected by load"
 MISSING_REQUIRED = "missing_required"
 
@@ -85,36 +82,30 @@ def stage_songs(wh: Warehouse, docs: DataFrame, spec: TableSpec = STAGING_SONGS)
     _append_strict(wh, parse_song_docs(docs), spec)
 
 
-def _after_load(wh: Warehouse, spec: TableSpec, load) -> DataFrame:
-    wh.create_table(spec)
-    try:
-        load()
-    except LoadError as exc:
-        log.warning("%s", exc)
-    return wh.table(spec)
-
-
 def load_staging_events(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Stage the delivered log lines, all or none; returns staging_events afterwards."""
+    """Stage the delivered log lines and return staging_events, or raise ``LoadError`` on any bad line."""
     wh = warehouse or Warehouse.fresh(spark, "load_staging_events")
-    return _after_load(wh, STAGING_EVENTS, lambda: stage_events(wh, log_deliveries(spark, data_dir)))
+    stage_events(wh, log_deliveries(spark, data_dir))
+    return wh.table(STAGING_EVENTS)
 
 
 def load_events_by_paths(spark: SparkSession, location: str, paths: list[str],
                          warehouse: Warehouse | None = None) -> DataFrame:
-    """Stage the lines of every log file under ``location``, all or none; returns staging_events afterwards.
+    """Stage the lines of every log file under ``location`` and return staging_events, or raise ``LoadError``.
 
     ``paths`` holds one JSON path for each event field, in column order; a list of
     another length raises ``ValueError``.
     """
     wh = warehouse or Warehouse.fresh(spark, "load_events_by_paths")
-    return _after_load(wh, STAGING_EVENTS, lambda: stage_events(wh, read_lines(spark, location), paths=paths))
+    stage_events(wh, read_lines(spark, location), paths=paths)
+    return wh.table(STAGING_EVENTS)
 
 
 def load_staging_songs(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Stage the delivered song documents, all or none; returns staging_songs afterwards."""
+    """Stage the delivered song documents and return staging_songs, or raise ``LoadError`` on any bad one."""
     wh = warehouse or Warehouse.fresh(spark, "load_staging_songs")
-    return _after_load(wh, STAGING_SONGS, lambda: stage_songs(wh, song_deliveries(spark, data_dir)))
+    stage_songs(wh, song_deliveries(spark, data_dir))
+    return wh.table(STAGING_SONGS)
 
 
 def _split_once(parsed: DataFrame, reason: Column):

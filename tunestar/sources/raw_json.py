@@ -63,8 +63,8 @@ def _convert(text: Column, type_name: str) -> Column:
     raise ValueError(f"unsupported type {type_name}")
 
 
-# A path that names one key of the record itself: $.userId or $['userId'].
-_KEY_PATH = re.compile(r"\$(?:\.([A-Za-z_]\w*)|\['([^']+)'\])")
+# A path's key in the record itself, and what follows inside its value: $.user.id or $['user'].id.
+_KEY_PATH = re.compile(r"\$(?:\.([A-Za-z_]\w*)|\['([^']+)'\])(.*)")
 
 
 def parse_records(df: DataFrame, text_col: str, fields: list[tuple[str, str]]) -> DataFrame:
@@ -84,29 +84,30 @@ def parse_records_by_paths(df: DataFrame, text_col: str, fields: list[tuple[str,
     (for example ``$['userId']`` or ``$.user.id``), as a JSONPaths mapping file
     lists them. A path that finds nothing gives NULL.
 
-    Only paths into nested values need a second parse of the record, into a VARIANT.
+    A path into a nested value is followed in the value's own JSON text.
     """
     if len(paths) != len(fields):
         raise ValueError(f"{len(paths)} paths for {len(fields)} fields")
     text = F.col(text_col)
     keep = [F.col(c) for c in df.columns]
-    key_of = {path: found[1] or found[2] for path in paths if (found := _KEY_PATH.fullmatch(path))}
-    keys = [*dict.fromkeys(key_of.values()), _END]
-    nested = [F.try_parse_json(text).alias("_v")] if len(key_of) < len(set(paths)) else []
+    steps = {path: _KEY_PATH.fullmatch(path) for path in paths}
+    if None in steps.values():
+        raise ValueError(f"not a path to a key: {next(path for path, found in steps.items() if not found)}")
+    keys = [*dict.fromkeys(found[1] or found[2] for found in steps.values()), _END]
     # One object gives an array of two; a second object or other text behind it does not.
     record = F.from_json(F.concat(F.lit("["), text, F.lit(f', {{"{_END}": "1"}}]')), _texts(keys),
                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     # Keys may differ in letter case alone, which column names may not.
     numbered = record.cast(_texts([f"k{i}" for i in range(len(keys))]))
     whole = F.when((F.size("_a") == 2) & (F.col("_a")[1][f"k{len(keys) - 1}"] == "1"), F.col("_a")[0])
-    parsed = df.select(*keep, *nested, numbered.alias("_a")).select(
-        *keep, *(["_v"] if nested else []), whole.alias("_j"),
+    parsed = df.select(*keep, numbered.alias("_a")).select(
+        *keep, whole.alias("_j"),
         (text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")).alias("_braced"))
 
     def text_at(path: str) -> Column:
-        if path in key_of:
-            return F.col("_j").getField(f"k{keys.index(key_of[path])}")
-        return F.try_variant_get(F.col("_v"), path, "string")
+        key, inner = steps[path][1] or steps[path][2], steps[path][3]
+        value = F.col("_j").getField(f"k{keys.index(key)}")
+        return F.get_json_object(value, f"${inner}") if inner else value
 
     is_object = F.col("_j").isNotNull() & F.col("_braced")
     texts = parsed.select(*keep, F.coalesce(is_object, F.lit(False)).alias("_obj"),
