@@ -57,3 +57,10 @@ def test_dense_ids_have_no_gaps(spark):
     df = spark.range(0, 1000, 1, 7).select((F.col("id") * 3).alias("v"))
     ids = sorted(r["i"] for r in with_dense_ids(df, "i").collect())
     assert ids == list(range(1000))
+
+
+def test_every_listener_gets_recommendations(spark, small_dir):
+    from tunestar.plans.common import listener_rows
+    everyone = {r["uid"] for r in listener_rows(spark, small_dir).select("uid").distinct().collect()}
+    recs = models.song_recommendations(spark, small_dir).collect()
+    assert {r["user_id"] for r in recs} == everyone and len(recs) == len({(r["user_id"], r["rank"]) for r in recs})

@@ -80,8 +80,7 @@ def test_job_matches_sql(spark, request, name, folder):
             JOBS[name](spark, data_dir).collect()
         return
     result = JOBS[name](spark, data_dir)
-    if "songplay_id" in result.columns:
-        result = result.drop("songplay_id")
+    result = result.drop("songplay_id", "play_key")  # ids that the SQL does not make up
     assert_same_bag(result, data_dir, sql_text(name))
 
 
@@ -109,7 +108,11 @@ def test_merge_is_idempotent(spark, small_dir):
     wh = Warehouse.fresh(spark, "merge_twice")
     candidates = maintenance.merge_candidates(activity_log(spark, small_dir), song_catalog(spark, small_dir))
     maintenance.merge_plays(wh, candidates)
-    once = wh.count(maintenance.MERGED_PLAYS)
+    stored = lambda: sorted((r["songplay_id"], r["play_key"], r["song_id"]) for r in wh.table(maintenance.MERGED_PLAYS).collect())
+    once = stored()
     maintenance.merge_plays(wh, candidates.limit(5))
     maintenance.merge_plays(wh, candidates)
-    assert wh.count(maintenance.MERGED_PLAYS) == once
+    assert stored() == once
+    log = activity_log(spark, small_dir).where("page = 'NextSong'").distinct()
+    plays = log.join(song_catalog(spark, small_dir), F.col("song") == F.col("title"), "left_semi").count()
+    assert len({key for _, key, _ in once}) == plays > 0
