@@ -44,29 +44,35 @@ def gap_sessions(rows: DataFrame, key: str, ts: str, gap_ms: int, inclusive_gap:
             .drop("_sid"))
 
 
-def value_runs(rows: DataFrame, key: str, order: list[str], value: str, bucket: Column) -> DataFrame:
-    """Maximal runs of equal ``value`` in each key's rows ordered by ``order``.
+def with_previous(rows: DataFrame, key: str, order: list[str], value: str, bucket: Column) -> DataFrame:
+    """Add ``previous``, the ``value`` of the key's row before in ``order``; NULL for its first row.
 
     ``order[0]`` must be the time the ``bucket`` expression is computed from, so
-    that bucket order agrees with row order. Returns key, ``value``, ``from_ts``
-    (the run's first ``order[0]``) and ``to_ts`` (the next run's ``from_ts``,
-    NULL for the last run).
-
-    The previous row's value comes from a window per (key, bucket); the first
-    row of a bucket takes the last value of the key's previous non-empty
-    bucket from a per-key window over bucket summaries.
+    that bucket order agrees with row order. The previous row's value comes from a
+    window per (key, bucket); the first row of a bucket takes the last value of
+    the key's previous non-empty bucket from a per-key window over bucket summaries.
     """
-    t = order[0]
     b = rows.withColumn("_b", bucket)
     inner = Window.partitionBy(key, "_b").orderBy(*order)
     b = b.withColumn("_prev", F.lag(value).over(inner)).withColumn("_rn", F.row_number().over(inner))
     summary = (b.groupBy(key, "_b").agg(F.max(F.struct(*order, F.col(value).alias("_v"))).alias("_last")))
     outer = Window.partitionBy(key).orderBy("_b")
     summary = summary.select(key, "_b", F.lag("_last._v").over(outer).alias("_prev_bucket"))
-    joined = b.join(summary, [key, "_b"])
-    prev = F.when(F.col("_rn") == 1, F.col("_prev_bucket")).otherwise(F.col("_prev"))
-    changes = (joined.withColumn("_p", prev)
-               .where(F.col("_p").isNull() | (F.col("_p") != F.col(value)))
+    return (b.join(summary, [key, "_b"])
+            .withColumn("previous", F.when(F.col("_rn") == 1, F.col("_prev_bucket")).otherwise(F.col("_prev")))
+            .drop("_b", "_prev", "_rn", "_prev_bucket"))
+
+
+def value_runs(rows: DataFrame, key: str, order: list[str], value: str, bucket: Column) -> DataFrame:
+    """Maximal runs of equal ``value`` in each key's rows ordered by ``order``.
+
+    ``order`` and ``bucket`` are those of ``with_previous``. Returns key, ``value``,
+    ``from_ts`` (the run's first ``order[0]``) and ``to_ts`` (the next run's
+    ``from_ts``, NULL for the last run).
+    """
+    t = order[0]
+    changes = (with_previous(rows, key, order, value, bucket)
+               .where(F.col("previous").isNull() | (F.col("previous") != F.col(value)))
                .select(key, value, *[c for c in order if c != value]))
     w = Window.partitionBy(key).orderBy(*order)
     return changes.select(key, value, F.col(t).alias("from_ts"), F.lead(t).over(w).alias("to_ts"))

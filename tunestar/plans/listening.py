@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunestar.functions.text import blank_to_null, platform_of
+from tunestar.functions.text import blank_to_null, is_blank, platform_of
 from tunestar.functions.times import epoch_ms_to_time, month_label, utc_date
+from tunestar.operators.changepoints import level_changes
 from tunestar.operators.ordered import gap_sessions, value_runs
 from tunestar.plans.common import is_play, listener_rows, raw_events, with_listener
 
@@ -288,3 +289,22 @@ def subscriber_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return (weeks.withColumn("at_risk", F.sum("n").over(onwards))
             .withColumn("survival", F.product(1 - F.col("ended") / F.col("at_risk")).over(so_far))
             .select("week", "at_risk", "ended", "survival"))
+
+
+def activity_change_points(spark: SparkSession, data_dir: str, shortest: int = 7) -> DataFrame:
+    """Days on which a location's plays a day rose or fell to a new level.
+
+    Levels last ``shortest`` days at least; events that were sent twice count once.
+    """
+    plays = (raw_events(spark, data_dir).where(is_play() & F.col("ts").isNotNull()).distinct()
+             .where(F.coalesce(~is_blank("location"), F.lit(False))))
+    daily = plays.groupBy("location", utc_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    # one row, the first and last day of all plays
+    span = (raw_events(spark, data_dir).where(is_play() & F.col("ts").isNotNull() & ~is_blank("location"))
+            .agg(utc_date(F.min("ts")).alias("first"), utc_date(F.max("ts")).alias("last")))
+    counts = daily.groupBy("location").agg(F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("of"))
+    days = F.sequence("first", "last")
+    series = F.transform(days, lambda day: F.coalesce(F.col("of")[day], F.lit(0)))
+    return (counts.crossJoin(span).where(F.datediff("last", "first") + 1 >= 2 * shortest)
+            .select("location", "first", F.explode(level_changes(series, shortest)).alias("c"))
+            .select("location", F.date_add("first", F.col("c.at")).alias("change_day"), "c.mean_before", "c.mean_after"))

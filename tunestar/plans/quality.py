@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tunestar.functions.text import is_blank
 from tunestar.plans.common import catalog_titles, cleaned_catalog, cleaned_events, raw_events
+from tunestar.sources.tables import log_lines
 
 EVENT_KEY_FIELDS = ["sessionId", "itemInSession", "ts", "userId", "page"]
 
@@ -67,3 +71,48 @@ def required_column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(rows(ev, [("users", "level"), ("time", "start_time")]))
             .unionByName(rows(cat, [("song", "song_id"), ("song", "title"), ("song", "artist_id"), ("song", "duration"),
                                     ("artist", "artist_id"), ("artist", "name")])))
+
+
+def _kind(value: object) -> str:
+    if value is None:
+        return "null"
+    if isinstance(value, _Members):
+        return "object"
+    kinds = {bool: "boolean", str: "text", list: "array"}
+    return kinds.get(type(value), "number")
+
+
+class _Members(list):
+    """Keys and values of a JSON object, repeated keys included."""
+
+
+def _no_number(text: str) -> None:
+    raise ValueError(f"not JSON: {text}")
+
+
+def record_fields(line: str | None) -> list[tuple[str, str]]:
+    """Every field of a record, named by its path with dots, with the kind of its value; none if it is no JSON object."""
+    try:
+        record = json.loads(line or "", object_pairs_hook=_Members, parse_constant=_no_number, parse_int=float)
+    except (ValueError, RecursionError):
+        return []
+    found, open_ = set(), [("", record)] if isinstance(record, _Members) else []
+    while open_:
+        path, members = open_.pop()
+        for key, value in members:
+            found.add((path + key, _kind(value)))
+            if isinstance(value, _Members):
+                open_.append((f"{path}{key}.", value))
+    return sorted(found)
+
+
+def log_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that raw log lines carry, known to the load or not, with its kinds of value and where they occur."""
+
+    @F.arrow_udf("array<struct<field: string, kind: string>>")
+    def fields(lines: pa.Array) -> pa.Array:
+        return pa.array([[{"field": f, "kind": k} for f, k in record_fields(line.as_py())] for line in lines],
+                        pa.list_(pa.struct([("field", pa.string()), ("kind", pa.string())])))
+
+    return (log_lines(spark, data_dir).select("file", F.explode(fields("line")).alias("f")).groupBy("f.field", "f.kind")
+            .agg(F.count(F.lit(1)).alias("line_count"), F.min("file").alias("first_file"), F.max("file").alias("last_file")))
