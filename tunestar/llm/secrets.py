@@ -37,11 +37,15 @@ FORMS = (
 SPANS = "array<struct<start: int, kind_order: int, end: int, kind: string, text: string>>"
 
 WINDOW = 20
+# Characters by which a long run is cut, at least a window's.
+PIECE = 64
+# Code of the character that stands for a count of nothing.
+ZERO = 48
 RUN = Form("entropy", r"[A-Za-z0-9+/_=-]{20,}", 0, WINDOW)
 # Character classes and the bits per character above which a window of 20 looks random.
 CLASSES = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z0-9+/_=-]+$", 3.7))
 # Runs that are no secrets: words, numbers, and words or numbers joined by signs.
-ALLOWED = (r"^[A-Za-z]+$", r"^[0-9]+$", r"^([A-Za-z]+|[0-9]+)([-_/=+]+([A-Za-z]+|[0-9]+))*[-_/=+]*$")
+ALLOWED = (r"^[A-Za-z]+$", r"^[0-9]+$", r"^(?:[A-Za-z]++|[0-9]++)(?:[-_/=+]++(?:[A-Za-z]++|[0-9]++))*+[-_/=+]*+$")
 
 # A change of case inside a word that does not begin a part of several letters.
 MIXED = r"[a-z][A-Z](?![a-z]{2})|[A-Z]{2}[a-z]|[A-Z][a-z][A-Z]"
@@ -70,30 +74,44 @@ def _matches(text: Column, form: Form, order: int, shortcut: str) -> Column:
 
 
 def window_entropy(run: Column, window: int = WINDOW) -> Column:
-    """Largest Shannon entropy, in bits per character, of any window of an ASCII run; null if it is shorter."""
-    weigh = lambda n: F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
-
-    def moved(state: Column, char: Column, by: int) -> tuple[Column, Column]:
-        """Counts and their sum of n log n after one character enters or leaves."""
-        at = F.ascii(char) + 1
-        old = F.element_at(state["counts"], at)
-        counts = F.concat(F.slice(state["counts"], F.lit(1), at - 1), F.array(old + by),
-                          F.slice(state["counts"], at + 1, 128 - at))
-        return counts, state["load"] + weigh(old + by) - weigh(old)
-
-    def step(state: Column, k: Column) -> Column:
-        counts, load = moved(state, F.substring(run, k, F.lit(1)), 1)
-        entered = F.struct(counts.alias("counts"), load.alias("load"), state["least"].alias("least"))
-        full = F.when(k > window, F.struct(
-            *[c.alias(n) for c, n in zip(moved(entered, F.substring(run, k - window, F.lit(1)), -1), ("counts", "load"))],
-            state["least"].alias("least"))).otherwise(entered)
-        return F.struct(full["counts"].alias("counts"), full["load"].alias("load"),
-                        F.when(k >= window, F.least(full["load"], state["least"])).otherwise(state["least"]).alias("least"))
-
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("load"),
-                     F.lit(float("inf")).alias("least"))
-    best = F.aggregate(F.sequence(F.lit(1), F.length(run)), start, step, lambda s: math.log2(window) - s["least"] / window)
-    return F.when(F.length(run) >= window, best)
+    """Largest Shannon entropy, in bits per character, of any window of an ASCII run; null if it is shorter.
+
+    Long runs are cut into pieces that overlap by a window less one character, so
+    every window lies in one piece and the work grows with the run's length.
+    """
+    pieces = F.regexp_extract_all(run, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    following = F.concat(F.slice(pieces, F.lit(2), F.size(pieces)), F.array(F.lit("")))
+    overlapping = F.zip_with(pieces, following, lambda piece, more: F.concat(piece, F.substring(more, 1, window - 1)))
+    return F.when(F.length(run) >= window, F.array_max(F.transform(overlapping, lambda piece: _piece_entropy(piece, window))))
+
+
+def _piece_entropy(piece: Column, window: int) -> Column:
+    """The same for a short run. ``counts`` holds one character for each ASCII code, which stands for its count."""
+    code = lambda text, at: F.ascii(F.substring(text, at, F.lit(1)))
+    # each character, and the one that leaves the window as it enters
+    moves = F.transform(F.sequence(F.lit(1), F.length(piece)), lambda k: F.struct(
+        code(piece, k).alias("new"), F.when(k > window, code(piece, k - window)).alias("gone")))
+    # n log n of every count a window can have, and the change when it grows by one
+    weights = [0.0, *(n * math.log2(n) for n in range(1, window + 2))]
+    growth = F.array(*[F.lit(b - a) for a, b in zip(weights, weights[1:])])
+    count = lambda counts, char: code(counts, char + 1) - ZERO
+    put = lambda counts, char, n: F.overlay(counts, F.char(n + ZERO), char + 1, F.lit(1))
+
+    def step(state: Column, move: Column) -> Column:
+        gone, new = move["gone"], move["new"]
+        old = count(state["counts"], gone)
+        left = F.when(gone.isNotNull(), F.struct(
+            put(state["counts"], gone, old - 1).alias("counts"), (state["load"] - F.element_at(growth, old)).alias("load"),
+            F.least(state["least"], state["load"]).alias("least"))).otherwise(state)
+        # an array of one element, so that what is left is worked out once
+        return F.transform(F.array(left), lambda rest: F.struct(
+            put(rest["counts"], new, count(rest["counts"], new) + 1).alias("counts"),
+            (rest["load"] + F.element_at(growth, count(rest["counts"], new) + 1)).alias("load"), rest["least"].alias("least")))[0]
+
+    start = F.struct(F.lit(chr(ZERO) * 128).alias("counts"), F.lit(0.0).alias("load"), F.lit(float("inf")).alias("least"))
+    best = F.aggregate(moves, start, step,
+                       lambda s: math.log2(window) - F.least(s["least"], s["load"]) / window)
+    return F.when(F.length(piece) >= window, best)
 
 
 def _looks_random(run: Column) -> Column:
