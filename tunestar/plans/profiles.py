@@ -176,7 +176,11 @@ def plays_with_profile_then(spark: SparkSession, data_dir: str) -> DataFrame:
     any page and file. Lines that cannot be loaded are left out.
     """
     filled = [*PROFILE, "location"]
-    events = parse_log_lines(log_lines(spark, data_dir)).where((F.col("_status") == OK) & F.col("userId").isNotNull() & F.col("ts").isNotNull())
+    # Parsing is the costly part, so its result is stored and then read twice.
+    checkpoint_root(spark)
+    parsed = parse_log_lines(log_lines(spark, data_dir)).select(
+        "file", "line_no", "_status", "userId", "sessionId", "ts", "page", "song", *filled).checkpoint()
+    events = parsed.where((F.col("_status") == OK) & F.col("userId").isNotNull() & F.col("ts").isNotNull())
     before = earlier_values(events, "userId", "ts", filled)
     before = before.select("userId", "ts", *[F.col(c).alias(f"earlier_{c}") for c in filled])
     then = lambda c: F.coalesce(c, f"earlier_{c}")
