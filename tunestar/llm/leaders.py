@@ -20,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.llm.columns import saved
+from tunestar.llm.columns import saved, small
 
 # Members of one gathering that are compared in one block. Larger gatherings
 # are cut into blocks, and every pair of blocks is compared in a task of its own.
 BLOCK = 2048
+# Gatherings above one block up to which their sizes are broadcast; more are joined by shuffling.
+BROADCAST_ROWS = 500_000
 
 
 def cells(members: DataFrame, block: int = BLOCK) -> DataFrame:
@@ -35,7 +37,8 @@ def cells(members: DataFrame, block: int = BLOCK) -> DataFrame:
     """
     sizes = (members.groupBy("leader").agg(F.count("*").alias("n")).where(F.col("n") > block)
              .select("leader", F.ceil(F.col("n") / block).cast("int").alias("blocks")))
-    placed = (members.join(sizes, "leader", "left")
+    # members of a large gathering stay spread over all tasks
+    placed = (members.join(small(saved(sizes), BROADCAST_ROWS), "leader", "left")
               .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
               .withColumn("part", F.pmod(F.xxhash64("id"), "blocks").cast("int")))
     return (placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

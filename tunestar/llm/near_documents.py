@@ -5,10 +5,10 @@ register per hash function: the exponent, on a scale of fine powers, of the
 smallest exponential hash value over the set, cut off at both ends. The
 registers of a union are the larger of both, so sketches can be merged, and two
 registers agree about as often as the sets overlap, so bands of registers find
-similar documents. For documents that meet in a band, the share of all registers
-that differ tells how far apart they are; pairs far apart go no further. All
-others are compared exactly, on their full sets. With the set sizes, the
-likelihood of all registers together estimates the overlap more closely.
+similar documents. Those that meet in a band gather under a leader, unless too
+many of all their registers differ. Within a gathering, the most likely overlap
+of each pair follows from all registers and both set sizes together. Pairs for
+which it is too low go no further, and the others are compared on their full sets.
 
 Documents with equal sets are one class and are compared once. Only links that
 hold a group together leave a comparison, never all pairs of a group.
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -64,24 +65,39 @@ def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def likely_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-    """Most likely Jaccard similarity of pairs of sets, from registers and set sizes.
+    """Most likely Jaccard similarity of pairs of sets, from registers and set sizes."""
+    return _most_likely((a > b).sum(axis=1), (a < b).sum(axis=1), a.shape[1], size_a / (size_a + size_b))
 
-    Each register says which set holds the smaller value, or neither; the
-    probabilities of the three follow from the sizes and the similarity.
+
+def _most_likely(more: np.ndarray, less: np.ndarray, count: int, u: np.ndarray | float) -> np.ndarray:
+    """Similarity at which ``more`` and ``less`` of ``count`` registers are most likely larger and smaller.
+
+    ``u`` is the first set's part of both sizes, ``v`` the other's. At similarity
+    j, a register is larger with chance u - vj, smaller with v - uj and equal with
+    j, as STEP is close to 1. The likelihood's derivative is zero at a root of a
+    quadratic equation.
     """
-    more, less = (a > b).sum(axis=1), (a < b).sum(axis=1)
-    same = a.shape[1] - more - less
-    u = size_a / (size_a + size_b)
-    v = 1 - u
-    best, found = np.full(len(u), -np.inf), np.zeros(len(u))
-    chance = lambda x: -np.log1p(-np.clip(x, 0, 1) * (STEP - 1) / STEP) / np.log(STEP)
-    for step in range(101):
-        j = np.minimum(u / v, v / u) * step / 100
-        up, down = chance(u - v * j), chance(v - u * j)
-        value = sum(n * np.log(np.maximum(p, 1e-12)) for n, p in ((more, up), (less, down), (same, 1 - up - down)))
-        better = value > best
-        best[better], found[better] = value[better], j[better]
-    return found
+    v, same = 1 - u, count - more - less
+    half = (u * u * (same + less) + v * v * (same + more)) / (2 * count * u * v)
+    return np.minimum(half - np.sqrt(np.maximum(half * half - same / count, 0)), np.minimum(u / v, v / u))
+
+
+@cache
+def _least_likely(percent: int, count: int = REGISTERS) -> float:
+    """Estimate below which sets at a similarity fall with a chance of MISS at most, whatever their sizes."""
+    more, less = (x.ravel() for x in np.meshgrid(np.arange(count + 1), np.arange(count + 1)))
+    more, less = more[more + less <= count], less[more + less <= count]
+    same, j, lowest = count - more - less, percent / 100, 1.0
+    log_factorial = np.array([math.lgamma(n + 1) for n in range(count + 1)])
+    ways = log_factorial[count] - log_factorial[more] - log_factorial[less] - log_factorial[same]
+    for ratio in np.linspace(j, 1, 21):
+        u = ratio / (1 + ratio)
+        chances = [max(p, 1e-300) for p in (u - (1 - u) * j, 1 - u - u * j, j)]
+        likelihood = np.exp(ways + sum(n * math.log(p) for n, p in zip((more, less, same), chances)))
+        estimate = _most_likely(more, less, count, u)
+        order = np.argsort(estimate)
+        lowest = min(lowest, estimate[order][np.searchsorted(np.cumsum(likelihood[order]), MISS)])
+    return float(lowest) - 1e-9
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -145,13 +161,14 @@ def _gatherings(classes: DataFrame, percent: int = 80) -> DataFrame:
     return gatherings(classes.withColumn("code", F.col("registers")), key, REGISTERS // BAND, _differing, near, max(1 - FAR, near))
 
 
-def _links_of_cell(ids: np.ndarray, parts: np.ndarray, sets: list[np.ndarray],
+def _links_of_cell(ids: np.ndarray, parts: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray,
                    percent: int) -> tuple[list[int], list[int]]:
     """Links that join the similar sets of one cell into its components.
 
     A set is counted against all others at once, and only while sets outside
-    its component are left that it might link with.
+    its component are left that it is likely to link with.
     """
+    least = _least_likely(percent)
     sizes = np.array([len(s) for s in sets])
     items = np.concatenate(sets)
     _, items = np.unique(items, return_inverse=True)
@@ -164,6 +181,8 @@ def _links_of_cell(ids: np.ndarray, parts: np.ndarray, sets: list[np.ndarray],
         open_ = (group != group[k]) & (np.minimum(sizes, sizes[k]) * 100 >= percent * np.maximum(sizes, sizes[k]))
         if crossing:
             open_ &= parts != parts[k]
+        likely = np.flatnonzero(open_)
+        open_[likely] = likely_similarity(sketches[likely], sketches[k], sizes[likely], sizes[k]) >= least
         if not open_.any():
             continue
         own = items[starts[k]:starts[k] + sizes[k]]
@@ -192,7 +211,9 @@ def _confirmed(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for cell in whole_cells(batches):
             if cell.num_rows > 1:
                 found = _links_of_cell(cell["id"].to_numpy(), cell["part"].to_numpy(),
-                                       [np.frombuffer(s.as_buffer(), np.uint64) for s in cell["items"]], percent)
+                                       [np.frombuffer(s.as_buffer(), np.uint64) for s in cell["items"]],
+                                       np.frombuffer(b"".join(cell["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS),
+                                       percent)
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], schema=schema)
 
     placed = cells(members.union(members.select("leader", F.col("leader").alias("id")).distinct()))
@@ -218,9 +239,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     filled = sketched.where("n > 0 and id is not null")
     classes = saved(filled.groupBy("print", "n").agg(F.min("id").alias("id"), F.first("registers").alias("registers")))
     members = saved(_gatherings(classes, percent))
-    asked = members.select("id").union(members.select("leader")).distinct()
+    asked = members.select("id").union(members.select("leader")).distinct().join(classes.select("id", "registers"), "id")
     sets = (named.join(asked, "id").dropDuplicates(["id"])
-            .select("id", shingle_set(F.col("text"), shingle_words).alias("items")))
+            .select("id", "registers", shingle_set(F.col("text"), shingle_words).alias("items")))
     joined = components(_confirmed(members, sets, percent))
     owners = (classes.select("print", "n", F.col("id").alias("node")).join(joined, "node", "left")
               .select("print", "n", F.coalesce("component", "node").alias("component")))
