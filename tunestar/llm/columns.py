@@ -13,6 +13,14 @@ def col(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``frame`` has it."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def saved(frame: DataFrame) -> DataFrame:
     """The frame computed once and stored in the shared checkpoint folder."""
     checkpoint_root(frame.sparkSession)

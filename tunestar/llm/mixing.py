@@ -10,14 +10,17 @@ budget ends, and only that range is put in order.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunestar.llm.columns import col, saved, small
+from tunestar.llm.columns import col, free_name, saved, small
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Ranges of the key per source; about a 4096th of a source is sorted.
+# A range of the key holds about one in so many of a source's documents at most,
+# and no more than that are sorted.
 RANGES = 4096
 # Sources up to which their targets are broadcast; more are joined by shuffling.
 BROADCAST_ROWS = 100_000
@@ -57,6 +60,16 @@ def targets(sources: DataFrame, most: int = 3) -> DataFrame:
                          .otherwise(open_size * F.col("weight") / open_weight).alias("target"))
 
 
+def _range(key: Column) -> Column:
+    """The range that a key is in.
+
+    Ranges have equal widths in the key's logarithm. There, the density of
+    exponential keys is at most 1/e, and dividing by a quality only shifts it. So
+    the share of a range is bounded for any mix of qualities.
+    """
+    return F.floor(F.ln(key) * (RANGES / math.e))
+
+
 def mix_sources(docs: DataFrame, weight: Column, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source", quality: Column | None = None, most: int = 3,
                 seed: int = 0) -> DataFrame:
@@ -70,15 +83,13 @@ def mix_sources(docs: DataFrame, weight: Column, id_col: str = "doc_id", text_co
     the document at which its target is reached. The choice depends on ids and
     ``seed`` only, so reruns agree; rows of equal id are taken or left together.
     """
-    kept = [c for c in docs.columns if c not in ADDED]
+    kept = [c for c in docs.columns if c.lower() not in ADDED]
+    own, cut = free_name(docs, "_own"), free_name(docs, "_cut")
     chance = (F.pmod(F.xxhash64(F.lit(seed), col(id_col)), F.lit(1 << 52)) + F.lit(0.5)) / float(1 << 52)
     good = F.greatest(F.coalesce(quality if quality is not None else F.lit(1.0), F.lit(0.0)), F.lit(1e-6))
-    keyed = (docs.withColumn("_mix", F.struct(word_count(col(text_col)).alias("size"),
-                                              (-F.ln(chance) / good).alias("key")))
-             .select(*[col(c) for c in kept], F.col("_mix.size").alias("size"), F.col("_mix.key").alias("_key")))
-    part = F.floor((1 - F.exp(-F.col("key"))) * RANGES)
-    rows = saved(keyed.select(col(source_col).alias("source"), "size", F.col("_key").alias("key"))
-                 .withColumn("part", part))
+    keyed = docs.select(*[col(c) for c in kept], F.struct(
+        word_count(col(text_col)).alias("size"), (-F.ln(chance) / good).alias("key"), col(source_col).alias("source")).alias(own))
+    rows = saved(keyed.select(f"{own}.source", f"{own}.size", f"{own}.key").withColumn("part", _range(F.col("key"))))
     parts = rows.groupBy("source", "part").agg(F.sum("size").alias("size"))
     sources = (parts.groupBy("source").agg(F.sum("size").alias("source_size"))
                .withColumn("place", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1)
@@ -101,11 +112,11 @@ def mix_sources(docs: DataFrame, weight: Column, id_col: str = "doc_id", text_co
              .groupBy("source").agg(F.max("key").alias("last_key")))
     cuts = (aims.join(ends, same("s"), "left").drop("s").drop(ends["rest"])
             .join(inner.withColumnRenamed("source", "s"), same("s"), "left")
-            .select(F.col("source").alias("_source"), "source_size", "target", "rounds",
-                    F.col("part").alias("_end"), F.col("last_key").alias("_last")))
-    within = F.floor((1 - F.exp(-F.col("_key"))) * RANGES)
-    chosen = F.coalesce((within < F.col("_end")) | ((within == F.col("_end")) & (F.col("_key") <= F.col("_last"))), F.lit(False))
-    return (keyed.join(small(saved(cuts), BROADCAST_ROWS), col(source_col).eqNullSafe(F.col("_source")))
-            .withColumn("copies", F.col("rounds") + chosen.cast("int"))
-            .select(*[col(c) for c in kept], "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+            .select(F.struct("source", "source_size", "target", "rounds", "part", "last_key").alias(cut)))
+    mine, its = (lambda name: F.col(f"{own}.{name}")), (lambda name: F.col(f"{cut}.{name}"))
+    within = _range(mine("key"))
+    chosen = F.coalesce((within < its("part")) | ((within == its("part")) & (mine("key") <= its("last_key"))), F.lit(False))
+    copies = its("rounds") + chosen.cast("int")
+    return (keyed.join(small(saved(cuts), BROADCAST_ROWS), mine("source").eqNullSafe(its("source")))
+            .select(*[col(c) for c in kept], mine("size").alias("size"), its("source_size").alias("source_size"),
+                    its("target").alias("target"), copies.alias("copies"), (copies * mine("size")).alias("taken")))
