@@ -120,7 +120,7 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     sharded, shards = _sharded(plain, shard_bytes)
     same = (F.col("id") == F.col("page")) & (F.sha1("payload") == F.col("page_digest"))
     records = (sharded.join(repeats, same, "left").select("shard", "id", "url", "payload", "refers_to")
-               .repartition(shards, "shard").sortWithinPartitions("shard", "id", "url"))
+               .repartitionById(shards, "shard").sortWithinPartitions("shard", "id", "url"))
     storage, root = _storage(folder)
     storage.create_dir(root, recursive=True)
 
