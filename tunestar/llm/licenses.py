@@ -5,11 +5,13 @@ words of a notice. Words are ordered by how often they occur in all documents,
 rarest first. To reach the share, a block must hold one of a notice's few
 rarest words, so only blocks around such words are compared. The place of the
 first shared word in the order and the number of words in the block bound the
-overlap further, before it is counted.
+overlap further, before it is counted. Of notices that differ in few words, a
+block quotes the one that is closest to its passage.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -29,22 +31,44 @@ PHRASES = (
     ("cc-by-nc", "cc by nc"),
 )
 
-# Opening words of the standard notices of common licenses, by label.
+# Ways to write what a Creative Commons license asks for beyond attribution, by the label's part.
+TERMS = {
+    "nc": ("noncommercial", "non commercial"),
+    "sa": ("sharealike", "share alike"),
+    "nd": ("noderivatives", "no derivatives", "noderivs"),
+}
+
+
+def creative_commons() -> tuple[tuple[str, str], ...]:
+    """Notices of the six Creative Commons licenses, one for each way to write their terms."""
+    return tuple(
+        ("-".join(["cc-by", *terms]), " ".join(["this work is licensed under a creative commons attribution", *spelled,
+                                                "4 0 international license"]))
+        for terms in ((), ("nc",), ("sa",), ("nd",), ("nc", "sa"), ("nc", "nd"))
+        for spelled in itertools.product(*(TERMS[t] for t in terms)))
+
+
+# Words of the standard notices of common licenses, by label.
 NOTICES = (
+    ("agpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero "
+             "general public license as published by the free software foundation"),
     ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in "
                  "compliance with the license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided "
             "that the following conditions are met"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"),
-    ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license"),
+    ("epl-2", "this program and the accompanying materials are made available under the terms of the eclipse public "
+              "license 2 0"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
             "public license as published by the free software foundation"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
             "hereby granted"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser "
+             "general public license as published by the free software foundation"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
             "documentation files"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    *creative_commons(),
 )
 
 SHARE = 0.8
@@ -95,51 +119,82 @@ class Notices:
         self.needed = [math.ceil(share * len(s) - 1e-9) for s in self.sets]
         # a block that misses all of these words cannot hold enough of the others
         self.prefixes = [s[:len(s) - n + 1] for s, n in zip(self.sets, self.needed)]
-        self.step = max(len(text.split()) for _, text in notices)
-        # notices so alike that a block of one holds enough words of the other
-        alike = [[b for b in self.sets if b is not a and len(np.intersect1d(a, b)) >= n] for a, n in zip(self.sets, self.needed)]
-        none = np.zeros(0, dtype=np.int64)
-        self.own_words = [np.unique(np.concatenate([none, *(np.setdiff1d(a, b) for b in others)]))
-                          for a, others in zip(self.sets, alike)]
-        self.added_words = [np.unique(np.concatenate([none, *(np.setdiff1d(b, a) for b in others if np.isin(a, b).all())]))
-                            for a, others in zip(self.sets, alike)]
-
-    @staticmethod
-    def _only_within_others(at: np.ndarray, ranks: np.ndarray, rare: np.ndarray, added: np.ndarray) -> bool:
-        """Whether a block quotes a notice no more often than longer notices that include it."""
-        places = at[np.isin(ranks, added)]
-        if not len(places):
-            return False
-        longer = 1 + np.count_nonzero(np.diff(places) > 2)
-        return np.median(np.unique(ranks[np.isin(ranks, rare)], return_counts=True)[1]) <= longer
+        self.lengths = [len(text.split()) for _, text in notices]
+        self.step = max(self.lengths)
+        self.leading = np.zeros((len(notices), len(words)), dtype=bool)
+        for leads, prefix in zip(self.leading, self.prefixes):
+            leads[prefix] = True
+        self.leads_any = self.leading.any(axis=0)
 
-    def search(self, hashes: np.ndarray) -> dict[str, float]:
-        """Largest share of each notice held by a block of one document's words.
+    def _held(self, notice: int, held: np.ndarray) -> float:
+        """Share of a notice's words among a block's different words, or 0 if it is below the threshold."""
+        own, needed = self.sets[notice], self.needed[notice]
+        if len(held) < needed:
+            return 0.0
+        place = np.flatnonzero(np.isin(own, held[:len(held) - needed + 1]))
+        if not len(place) or len(own) - place[0] < needed:
+            return 0.0
+        overlap = len(np.intersect1d(own, held, assume_unique=True))
+        return overlap / len(own) if overlap >= needed else 0.0
+
+    def _closest_passage(self, notice: int, block: np.ndarray) -> tuple[float, int]:
+        """Largest Jaccard similarity of a notice with a passage of its length, and where that begins."""
+        passages = np.sort(np.lib.stride_tricks.sliding_window_view(block, self.lengths[notice]), axis=1)
+        fresh = np.ones(passages.shape, dtype=bool)
+        fresh[:, 1:] = (passages[:, 1:] != passages[:, :-1]) | (passages[:, 1:] < 0)
+        shared = (fresh & np.isin(passages, self.sets[notice])).sum(axis=1)
+        alike = shared / (fresh.sum(axis=1) + len(self.sets[notice]) - shared)
+        return float(alike.max()), int(alike.argmax())
+
+    def _quoted(self, found: dict[int, float], block: np.ndarray) -> Iterator[tuple[int, float]]:
+        """Which of the notices whose words a block holds it quotes.
+
+        Notices that differ in a word or two are often held together. The one
+        closest to a passage is quoted there, the earliest first, as the end of one
+        notice and the beginning of the next may look like a third. Without that
+        passage, the block may still hold others.
+        """
+        while found:
+            closest = {k: self._closest_passage(k, block) for k in found}
+            best = max(found, key=lambda k: (closest[k][0], -closest[k][1], len(self.sets[k])))
+            yield best, found[best]
+            block = block.copy()
+            block[closest[best][1]:closest[best][1] + self.lengths[best]] = -1
+            held = np.unique(block[block >= 0])
+            found = {k: share for k in found if (share := self._held(k, held))}
+
+    def holding_blocks(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, dict[int, float]]]:
+        """Blocks of a document that hold enough words of a notice, with the share of each such notice.
 
         Blocks are twice as long as the longest notice and begin every half
-        block, so every passage as long as a notice lies within one. Of notices
-        that differ in a few words, a block must hold the words that tell them apart.
+        block, so every passage as long as a notice lies within one. A block is
+        given as the place of each word in the global order, or -1 for other words.
         """
         at, which = _member(hashes, self.words)
-        if not len(at):
-            return {}
-        ranks, found = self.rank[which], {}
-        for label, own, needed, prefix, telling, added in zip(
-                self.labels, self.sets, self.needed, self.prefixes, self.own_words, self.added_words):
-            rare = at[np.isin(ranks, prefix)]
-            for block in np.unique(np.concatenate([rare // self.step, rare // self.step - 1])).tolist():
-                first, last = np.searchsorted(at, (block * self.step, (block + 2) * self.step))
-                held = np.unique(ranks[first:last])
-                if len(held) < needed:
-                    continue
-                place = np.flatnonzero(np.isin(own, held[:len(held) - needed + 1]))
-                if not len(place) or len(own) - place[0] < needed:
-                    continue
-                overlap = len(np.intersect1d(own, held, assume_unique=True))
-                if (overlap >= needed and np.isin(telling, held).all()
-                        and not self._only_within_others(at[first:last], ranks[first:last], prefix, added)):
-                    found[label] = max(found.get(label, 0.0), overlap / len(own))
-        return found
+        ranks = self.rank[which]
+        rare = np.flatnonzero(self.leads_any[ranks])
+        sought: dict[int, set[int]] = {}
+        for notice in np.flatnonzero(self.leading[:, ranks[rare]].any(axis=1)).tolist():
+            places = at[rare[self.leading[notice, ranks[rare]]]] // self.step
+            for block in np.unique(np.concatenate([places, places - 1])).tolist():
+                sought.setdefault(block, set()).add(notice)
+        for block, notices in sorted(sought.items()):
+            first, last = np.searchsorted(at, (block * self.step, (block + 2) * self.step))
+            held = np.unique(ranks[first:last])
+            found = {k: share for k in sorted(notices) if (share := self._held(k, held))}
+            if found:
+                words = np.full(2 * self.step, -1)
+                words[at[first:last] - block * self.step] = ranks[first:last]
+                yield words, found
+
+    def search(self, hashes: np.ndarray) -> dict[str, float]:
+        """Largest share of each notice held by a block of one document's words that quotes it."""
+        quoted: dict[str, float] = {}
+        for block, found in self.holding_blocks(hashes):
+            for notice, share in self._quoted(found, block):
+                label = self.labels[notice]
+                quoted[label] = max(quoted.get(label, 0.0), share)
+        return quoted
 
 
 def _phrase_places(part: textscan.Words, phrase: np.ndarray) -> np.ndarray:
@@ -160,7 +215,8 @@ def license_notices(docs: DataFrame, text_col: str = "text", phrases=PHRASES, no
     A struct of ``n_words``, ``n_phrases`` (places where a phrase stands),
     ``first_word`` and ``last_word`` (where the first and last of them begin, in
     words from 0; else null), ``phrase_labels``, ``labels`` (with those of
-    notices of which a block holds at least ``share`` of the words) and ``score``
+    notices of which a block holds at least ``share`` of the words and quotes no
+    similar notice more closely) and ``score``
     (1 for a phrase, else the largest share found, else 0). Words are runs of
     digits, letters and non-ASCII characters, A-Z as a-z. Null counts as empty.
     """
