@@ -96,6 +96,14 @@ def test_neighbours_equal_brute_force(vectors, rows):
     assert nearest_neighbours(vectors.where("false"), vectors).count() == 0
 
 
+def test_neighbours_among_vectors_of_several_lengths(spark):
+    made = [(k, [float(k + 1)] * (2 + k % 3)) for k in range(30)]
+    frame = spark.createDataFrame(made, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(frame, frame.where("vec_id < 6"), k=2, block=8).collect()
+    best = lambda q: sorted((k for k, v in made if k != q and k % 3 == q % 3), reverse=True)[:2]
+    assert {(r["query_id"], r["rank"], r["id"]) for r in found} == {(q, n + 1, k) for q in range(6) for n, k in enumerate(best(q))}
+
+
 def test_archive_round_trip(spark):
     long_page, other = "<p>" + "é" * 700, "<b>" + "x" * 2000
     made = [(1, "http://a/ b\r\nX: y", long_page), (2, "http://a", long_page), (3, None, None), (4, "u", ""), (5, "u", "WARC/1.1\r\n\r\n"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ QUERIES = 256
 BOUND = 3.0
 
 
+@cache
 def rotation(size: int, seed: int = 0) -> np.ndarray:
     """A random rotation."""
     turn, upper = np.linalg.qr(np.random.default_rng(seed).normal(size=(size, size)))
@@ -76,26 +78,24 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     own id. Returns ``query_id``, ``rank`` from 1, ``id`` and ``score``, the exact
     inner product in double precision; ties go to the smaller id. Vectors that are
     null, zero or hold a null or non-finite component take no part, nor do rows
-    without an id or with another number of components than most vectors.
+    without an id. A query is compared with vectors of its own length only.
     """
     pick = lambda frame: (frame.select(col(id_col).cast("long").alias("id"), col(vector_col).cast("array<double>").alias("vector"))
                           .where(usable(F.col("vector")) & F.col("id").isNotNull()))
     rows, asked = pick(vectors), pick(queries)
-    sizes = rows.groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    size, count = (sizes["d"], sizes["count"]) if sizes else (1, 0)
-    blocks = max(1, math.ceil(count / block))
-    turn = rotation(size)
-    rows, asked = (f.where(F.size("vector") == size) for f in (rows, asked))
+    blocks = max(1, math.ceil(rows.count() / block))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, at, codes = [], None, None
         for batch in batches:
-            cuts = np.flatnonzero(np.diff(batch["block"].to_numpy() * 2 + batch["asks"].to_numpy())) + 1
+            places = np.stack([batch[c].to_numpy() for c in ("block", "length", "asks")])
+            cuts = np.flatnonzero((places[:, 1:] != places[:, :-1]).any(axis=0)) + 1
             for first, last in zip([0, *cuts], [*cuts, batch.num_rows]):
                 if first == last:
                     continue
                 part = batch.slice(first, last - first)
-                where, asks = part["block"][0].as_py(), part["asks"][0].as_py()
+                where, asks = (part["block"][0].as_py(), part["length"][0].as_py()), part["asks"][0].as_py()
+                turn = rotation(where[1])
                 if where != at:
                     held, at, codes = [], where, None
                 if not asks:
@@ -116,7 +116,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
 
     stored = rows.withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).cast("int")).withColumn("asks", F.lit(0))
     sent = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("asks", F.lit(1))
-    found = (stored.unionByName(sent).repartition(blocks, "block").sortWithinPartitions("block", "asks")
+    found = (stored.unionByName(sent).withColumn("length", F.size("vector"))
+             .repartition(blocks, "block").sortWithinPartitions("block", "length", "asks")
              .mapInArrow(search, "query_id long, id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (saved(found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
