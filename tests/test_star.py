@@ -116,3 +116,22 @@ def test_merge_is_idempotent(spark, small_dir):
     log = activity_log(spark, small_dir).where("page = 'NextSong'").distinct()
     plays = log.join(song_catalog(spark, small_dir), F.col("song") == F.col("title"), "left_semi").count()
     assert len({key for _, key, _ in once}) == plays > 0
+
+
+def test_merge_stages_plays_instead_of_their_pairs(spark, small_dir, monkeypatch):
+    """Plays of a title that many songs share; later one more song takes the title."""
+    from tunestar.operators.warehouse import Warehouse
+    from tunestar.sources.tables import activity_log, song_catalog
+    log = activity_log(spark, small_dir).where("page = 'NextSong'").distinct().limit(6).withColumn("song", F.lit("Shared"))
+    log = spark.createDataFrame(log.collect(), log.schema)
+    record = song_catalog(spark, small_dir).limit(1).drop("song_id").withColumn("title", F.lit("Shared"))
+    songs = lambda n: record.crossJoin(spark.range(n).select(F.concat(F.lit("SO"), "id").alias("song_id")))
+    staged, frame = [], type(log)
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a, **k: (staged.append(df.count()), checkpoint(df, *a, **k))[1])
+    wh = Warehouse.fresh(spark, "merge_shared_title")
+    for n in (50, 51, 51):
+        maintenance.merge_plays(wh, maintenance.merge_candidates(log, songs(n)))
+        rows = wh.table(maintenance.MERGED_PLAYS).select("play_key", "song_id")
+        assert rows.count() == rows.distinct().count() == 6 * n
+    assert max(staged) <= 6
