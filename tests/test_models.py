@@ -64,3 +64,21 @@ def test_every_listener_gets_recommendations(spark, small_dir):
     everyone = {r["uid"] for r in listener_rows(spark, small_dir).select("uid").distinct().collect()}
     recs = models.song_recommendations(spark, small_dir).collect()
     assert {r["user_id"] for r in recs} == everyone and len(recs) == len({(r["user_id"], r["rank"]) for r in recs})
+
+
+def test_model_items_are_titles_not_songs(spark, small_dir, tmp_path, monkeypatch):
+    """Every title taken by thirty more songs gives no more ratings, and songs of one title score alike."""
+    log = spark.read.parquet(os.path.join(small_dir, "activity_log.parquet"))
+    catalog = spark.read.parquet(os.path.join(small_dir, "song_catalog.parquet"))
+    log.write.parquet(str(tmp_path / "activity_log.parquet"))
+    (catalog.crossJoin(spark.range(30)).withColumn("song_id", F.concat("song_id", F.lit("-"), "id")).drop("id")
+     .write.parquet(str(tmp_path / "song_catalog.parquet")))
+    fitted, fit = [], models.ALS.fit
+    monkeypatch.setattr(models.ALS, "fit", lambda als, ratings: (fitted.append(ratings.count()), fit(als, ratings))[1])
+    recs = models.song_recommendations(spark, str(tmp_path))
+    plays = log.where("page = 'NextSong'").select(listener_id("userId").alias("uid"), F.col("song").alias("title")).distinct()
+    assert fitted[0] <= plays.count()
+    titles = catalog.select("title", "song_id").distinct()
+    scored = recs.where("score is not null").withColumn("song_id", F.substring_index("song_id", "-", 1)).join(titles, "song_id")
+    assert scored.groupBy("user_id", "title").agg(F.count_distinct("score").alias("n")).where("n > 1").count() == 0
+    assert scored.count() > 0
