@@ -135,3 +135,18 @@ def test_merge_stages_plays_instead_of_their_pairs(spark, small_dir, monkeypatch
         rows = wh.table(maintenance.MERGED_PLAYS).select("play_key", "song_id")
         assert rows.count() == rows.distinct().count() == 6 * n
     assert max(staged) <= 6
+
+
+def test_artist_retention_pairs_listeners_and_artists_once(spark, small_dir, tmp_path):
+    """Made-up plays over a turn of the year, by two listeners of one artist's two titles."""
+    plays = [(1, "a", "2019-11-30"), (1, "b", "2019-12-31"), (1, "a", "2020-01-01"), (2, "a", "2019-12-05"), (2, "b", "2019-12-06"), (2, "a", "2020-02-01")]
+    log = spark.read.parquet(f"{small_dir}/activity_log.parquet").where("page = 'NextSong'").limit(1).drop("userId", "song", "ts")
+    made = spark.createDataFrame(plays, "userId int, song string, day string").select(
+        F.col("userId").cast("string").alias("userId"), "song", (F.unix_date(F.to_date("day")).cast("long") * 86_400_000).alias("ts"))
+    log.crossJoin(made).write.parquet(str(tmp_path / "activity_log.parquet"))
+    record = spark.read.parquet(f"{small_dir}/song_catalog.parquet").limit(1).drop("title").withColumn("artist_id", F.lit("AR"))
+    record.crossJoin(spark.createDataFrame([("a",), ("b",)], "title string")).write.parquet(str(tmp_path / "song_catalog.parquet"))
+    found = matching.artist_retention_monthly(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [
+        ("AR", "2019-11", 1, 1), ("AR", "2019-12", 2, 1), ("AR", "2020-01", 1, 0), ("AR", "2020-02", 1, 0)]
+    assert "LeftOuter" not in found._jdf.queryExecution().optimizedPlan().toString()
