@@ -5,6 +5,7 @@ import pytest
 
 from tests.oracle import assert_same_bag, duck_rows, sql_text
 from tunestar.operators.graph import pagerank
+from tunestar.operators.overlaps import most_overlapping
 from tunestar.plans import sequences
 
 JOBS = {
@@ -64,3 +65,19 @@ def test_pagerank_reports_unsettled_and_empty_graphs(spark):
     with pytest.raises(ArithmeticError):
         pagerank(edges, tolerance=1e-12, max_iterations=5)
     assert pagerank(edges.limit(0)).count() == 0
+
+
+def test_overlaps_move_memberships_and_not_pairs(spark):
+    # 60 members of up to 200 sets each stand for about 350,000 pairs of sets.
+    members = {(k, m) for m in range(60) for k in range(200) if (k * m) % 7 < 3 or k % 11 == m % 11}
+    rows = spark.createDataFrame(sorted(members), "k int, m int")
+    best = most_overlapping(rows, "k", "m", 200, top=4, least=2, per_range=30)
+    got = {(r["k"], r["rank"]): (r["other"], r["shared"], r["similarity"]) for r in best.collect()}
+    sets = [{m for k, m in members if k == j} for j in range(200)]
+    want = {}
+    for a in range(200):
+        scored = [(-len(sets[a] & sets[b]) / np.sqrt(len(sets[a]) * len(sets[b])), b) for b in range(200) if b != a and len(sets[a] & sets[b]) > 1]
+        want |= {(a, i + 1): (b, len(sets[a] & sets[b]), -s) for i, (s, b) in enumerate(sorted(scored)[:4])}
+    assert got == want
+    plan = best._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan, plan
