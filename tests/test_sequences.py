@@ -81,3 +81,12 @@ def test_overlaps_move_memberships_and_not_pairs(spark):
     assert got == want
     plan = best._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan, plan
+
+
+def test_co_listened_pairs_are_counted_without_their_titles(spark, tmp_path):
+    plays = [("NextSong", s, song) for s in range(6) for song in ("b", "a", "c") if s or song != "c"] + [("NextSong", 9, "b"), ("Home", 9, "a")]
+    spark.createDataFrame(plays, "page string, sessionId int, song string").write.parquet(str(tmp_path / "activity_log.parquet"))
+    pairs = sequences.co_listened_songs(spark, str(tmp_path), min_sessions=6)
+    assert [tuple(r) for r in pairs.collect()] == [("a", "b", 6)]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [pair" in plan and "Aggregate [title_a" not in plan, plan
