@@ -320,3 +320,15 @@ def test_paths_into_values_of_records_that_repeat_a_key(spark):
     fields = [("ts", "int"), ("b", "string"), ("deep", "int"), ("item", "int"), ("none", "string"), ("x", "string")]
     row = parse_records_by_paths(spark.createDataFrame([(line,)], "line string"), "line", fields, paths).first()
     assert (row["_status"], row["ts"], row["b"], row["deep"], row["item"], row["none"], row["x"]) == ("ok", 2, "x", 7, 5, None, None)
+
+
+def test_late_lines_are_parsed_once(spark, tmp_path):
+    # Made-up log lines; 1546300800000 is the start of 2019.
+    lines = [('{"ts": 1546300799999, "userId": "x"}', 1), ('{"ts": "1546300799999.0"}', 2), ('{"ts": 1546300800000}', 3), ('{"ts": 1.5}', 4),
+             ('{"ts": null}', 5), ('{"ts": 1546300799999} {}', 6), ('[{"ts": 1546300799999}]', 7), ("broken", 8), ('{"song": "s"}', 9)]
+    rows = spark.createDataFrame([("logs/2019-01-02-events.json" if n != 3 else "logs/2019-01-01-events.json", n, line) for line, n in lines],
+                                 "file string, line_no int, line string")
+    rows.write.parquet(str(tmp_path / "log_lines.parquet"))
+    late = staging.late_log_lines(spark, str(tmp_path))
+    assert sorted((r["line_no"], r["ts"], r["days_late"]) for r in late.collect()) == [(1, 1546300799999, 2), (2, 1546300799999, 2)]
+    assert late._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
