@@ -22,6 +22,13 @@ def test_matches_sql(spark, request, name, folder):
     assert_same_bag(JOBS[name](spark, data_dir), data_dir, sql_text(name))
 
 
+def test_transitions_leave_unneeded_columns_behind(spark, small_dir):
+    """Columns that only tell repeated rows apart are not shuffled and sorted."""
+    plan = sequences.next_song_transitions(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and not any("userAgent" in line for line in windows)
+
+
 def brute_pagerank(edges, damping=0.85, iterations=500):
     nodes = sorted({a for a, _, _ in edges} | {b for _, b, _ in edges})
     index = {v: i for i, v in enumerate(nodes)}

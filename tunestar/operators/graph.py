@@ -1,8 +1,10 @@
 """PageRank over a weighted edge DataFrame, by power iteration.
 
-Each iteration is one join of the edges with the current ranks and one
-aggregation by destination. Every node also contributes a zero to itself, so
-nodes that nothing leads to stay without a second join. Ranks are checkpointed to the session's reliable
+Nodes are numbered, and the links are stored once in a table distributed by
+their source. Each iteration is one join of the links with the current ranks,
+which moves only the ranks, and one aggregation by destination. Every node also
+contributes a zero to itself, so nodes that nothing leads to stay without a
+second join. Ranks are checkpointed to the session's reliable
 checkpoint folder after every iteration: the next plan then starts from stored
 ranks (the ranks are read twice per iteration, so an uncut plan would double
 in size each time), and a lost executor only recomputes one iteration.
@@ -13,7 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunestar.operators.keys import with_dense_ids
+from tunestar.operators.warehouse import Warehouse
 from tunestar.session import checkpoint_root
+from tunestar.specs import TableSpec
+
+LINKS = TableSpec(name="links", ddl="src bigint, dst bigint, weight double", distribute_by="src", sort_by="src")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
@@ -27,35 +34,36 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
-             .distinct().checkpoint(eager=True))
+    edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")).checkpoint(eager=True)
+    nodes = with_dense_ids(edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct(), "id")
     n = nodes.count()
     if not n:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
-    links = (edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-             .join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p"))
-             .checkpoint(eager=True))
-    has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("_out"))
-    nodes = nodes.join(has_out, "node", "left").select("node", F.coalesce("_out", F.lit(False)).alias("has_out"))
-    nodes = nodes.checkpoint(eager=True)
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
+    wh = Warehouse.fresh(spark, "pagerank")
+    wh.append(edges.join(nodes.select(F.col("node").alias("src"), F.col("id").alias("_a")), "src")
+              .join(nodes.select(F.col("node").alias("dst"), F.col("id").alias("_b")), "dst")
+              .select(F.col("_a").alias("src"), F.col("_b").alias("dst"), "weight"), LINKS)
+    links = wh.table(LINKS)
+    # Each node's out-weight, 0 where no link leaves it.
+    out = (links.select(F.col("src").alias("id"), "weight").union(nodes.select("id", F.lit(0.0)))
+           .groupBy("id").agg(F.sum("weight").alias("out")).checkpoint(eager=True))
+    ranks = out.withColumn("rank", F.lit(1.0 / n))
     base = (1.0 - damping) / n
-    own = nodes.select("node", "has_out", F.lit(0.0).alias("_in"))
+    own = out.withColumn("_in", F.lit(0.0))
     for i in range(1, max_iterations + 1):
         previous = ranks
         # Total rank of nodes without out-edges, as a scalar subquery.
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        flow = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                .select(F.col("dst").alias("node"), F.lit(False).alias("has_out"),
-                        (F.col("p") * F.col("rank")).alias("_in")))
-        ranks = (flow.union(own).groupBy("node").agg(F.max("has_out").alias("has_out"), F.sum("_in").alias("_in"))
-                 .select("node", "has_out",
+        dangling = ranks.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        flow = (links.join(ranks.select(F.col("id").alias("src"), "rank", F.col("out").alias("_out")), "src")
+                .select(F.col("dst").alias("id"), F.lit(0.0).alias("out"),
+                        (F.col("weight") / F.col("_out") * F.col("rank")).alias("_in")))
+        ranks = (flow.union(own).groupBy("id").agg(F.max("out").alias("out"), F.sum("_in").alias("_in"))
+                 .select("id", "out",
                          (F.lit(base) + F.lit(damping) * (F.col("_in") + dangling / F.lit(n))).alias("rank")))
         ranks = ranks.checkpoint(eager=True)
         if i % check_every == 0:
-            change = (ranks.join(previous.select("node", F.col("rank").alias("_prev")), "node")
+            change = (ranks.join(previous.select("id", F.col("rank").alias("_prev")), "id")
                       .agg(F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")).alias("c")).first()["c"])
             if change is None or change < tolerance:
-                return ranks.select("node", "rank")
+                return nodes.join(ranks, "id").select("node", "rank")
     raise ArithmeticError(f"ranks still change after {max_iterations} iterations")
