@@ -86,6 +86,12 @@ def test_listeners_who_hear_a_song_together(spark, data_dir, events):
     assert got == {pair: (len(m), len({k for _, k in m}), at(min(m)[0])) for pair, m in want.items()}
 
 
+def test_plays_are_compared_by_number_of_their_song(spark, small_dir):
+    """Text is left behind before plays are paired."""
+    plan = audience.listening_together(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "song_no" in plan and "artist" not in plan
+
+
 def test_cube_of_plays(spark, data_dir, events):
     blank = lambda v: v if v and v.strip() else None
     want = defaultdict(list)

@@ -20,18 +20,18 @@ def overlapping_pairs(spans: DataFrame, keys: list[str], owner: str, start: str,
 
     Two spans overlap where the later one starts. A span lies in one or two slots
     at least as wide as itself, and every start looks for spans in its slot of each
-    width in use. So the work grows with the pairs near each other in time, and a
-    long span takes no more slots than a short one.
+    width that spans of equal ``keys`` have. So the work grows with the pairs near
+    each other in time, and a long span takes no more slots than a short one.
     """
     ratio = F.greatest(F.col(length) / SLOT, F.lit(1.0))
     levelled = spans.withColumn("_level", F.least(F.ceil(F.log2(ratio)), F.lit(LEVELS)).cast("int"))
-    levels = [r["_level"] for r in levelled.select("_level").distinct().collect()]
-    if not levels:
-        levels = [0]
-    slot = F.floor(F.col(start) / (F.pow(F.lit(2.0), F.col("_level")) * SLOT))
-    running = (levelled.withColumn("_slot", F.explode(F.array(slot, slot + 1)))
+    levels = levelled.select(*keys, "_level").distinct()
+    width = F.pow(F.lit(2.0), F.col("_level")) * SLOT
+    slot = F.floor(F.col(start) / width)
+    slots = F.when(F.col(start) + F.col(length) > (slot + 1) * width, F.array(slot, slot + 1)).otherwise(F.array(slot))
+    running = (levelled.withColumn("_slot", F.explode(slots))
                .select(*keys, "_level", "_slot", F.col(owner).alias("_a"), F.col(start).alias("_from"), F.col(length).alias("_length")))
-    starting = (spans.withColumn("_level", F.explode(F.array(*[F.lit(k) for k in levels]))).withColumn("_slot", slot)
+    starting = (spans.select(*keys, owner, start).join(levels, keys).withColumn("_slot", slot)
                 .select(*keys, "_level", "_slot", F.col(owner).alias("_b"), F.col(start).alias("_at")))
     wait = F.col("_at") - F.col("_from")
     met = (running.join(starting, [*keys, "_level", "_slot"])

@@ -9,6 +9,7 @@ from tunestar.functions.numbers import listener_id
 from tunestar.functions.times import epoch_ms_to_time
 from tunestar.operators.cleaning import blanks_to_null
 from tunestar.operators.intervals import overlapping_pairs
+from tunestar.operators.keys import with_dense_ids
 from tunestar.plans.common import is_play, listener_rows, raw_events
 
 
@@ -65,12 +66,19 @@ def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listening_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of listeners who hear the same song at the same time: how often, how many songs, and when first."""
-    plays = (listener_rows(spark, data_dir).where(is_play() & (F.col("length") > 0) & ~F.isnan("length")
+    """Pairs of listeners who hear the same song at the same time: how often, how many songs, and when first.
+
+    Songs are numbered, so that their plays are compared by number and not by text.
+    """
+    heard = (listener_rows(spark, data_dir).where(is_play() & (F.col("length") > 0) & ~F.isnan("length")
                                                   & F.col("song").isNotNull() & F.col("artist").isNotNull())
-             .select("uid", "ts", "song", "artist", (F.col("length") * 1000).alias("ms")).distinct())
-    met = overlapping_pairs(plays, ["song", "artist"], "uid", "ts", "ms")
-    by_song = (met.groupBy("uid_a", "uid_b", "song", "artist")
+             .select("uid", "ts", "song", "artist", (F.col("length") * 1000).alias("ms")))
+    songs = with_dense_ids(heard.select("song", "artist").distinct(), "song_no")
+    # Distributed by song, plays are made distinct and numbered without moving again.
+    plays = (heard.repartition("song", "artist").distinct().join(songs, ["song", "artist"])
+             .select("song_no", "uid", "ts", "ms").checkpoint(eager=True))
+    met = overlapping_pairs(plays, ["song_no"], "uid", "ts", "ms")
+    by_song = (met.groupBy("uid_a", "uid_b", "song_no")
                .agg(F.count(F.lit(1)).alias("meetings"), F.min("from_ms").alias("first")))
     return (by_song.groupBy("uid_a", "uid_b")
             .agg(F.sum("meetings").alias("meetings"), F.count(F.lit(1)).alias("songs"), F.min("first").alias("first"))
