@@ -3,6 +3,7 @@ constraints reject writes, and ids stay unique over appends."""
 
 from pyspark.sql import functions as F
 
+from tunestar.operators import warehouse
 from tunestar.operators.constraints import ConstraintError, check_primary_key
 from tunestar.operators.warehouse import Warehouse
 from tunestar.plans import star
@@ -38,6 +39,15 @@ def test_bucket_files_are_sorted(spark, small_dir):
         assert times == sorted(times)
 
 
+def test_tasks_sort_a_bounded_number_of_rows(spark, small_dir, monkeypatch):
+    """A large fact is written by several tasks for each bucket, each with rows of one bucket."""
+    monkeypatch.setattr(warehouse, "ROWS_PER_TASK", 50)
+    fact = star.build_songplay(spark, small_dir, Warehouse.fresh(spark, "layout_tasks", buckets=2))
+    count = star.songplay_count(star._events(spark, small_dir), star._songs(spark, small_dir))
+    assert fact.count() == count > 100
+    assert 2 < len(fact.inputFiles()) <= count // 50 + 2
+
+
 def test_rejected_write_leaves_table_unchanged(spark):
     wh = Warehouse.fresh(spark, "layout_reject")
     # A made-up catalog record, then a copy missing its title.
