@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from tests.oracle import duck_rows
+from tunestar.operators import fuzzy
 from tunestar.plans import approx, matching
 
 UID = "TRY_CAST(NULLIF(regexp_extract(userId, '^\\s*([+-]?[0-9]+)(\\.0*)?\\s*$', 1), '') AS INTEGER)"
@@ -103,3 +104,13 @@ def test_fuzzy_match_equals_brute_force(spark, request, folder):
     got = {r["song"]: (r["plays"], r["matched_title"], r["distance"])
            for r in matching.title_fuzzy_match(spark, data_dir).collect()}
     assert got == want
+
+
+def test_nearest_titles_do_not_depend_on_hashes(spark, monkeypatch):
+    queries = spark.createDataFrame([("Helo", "helo"), ("HELO", "helo"), ("far away", "far away"), ("a", "a"), ("a", "a")], "song string, q string")
+    targets = spark.createDataFrame([("hello", "hello"), ("Hello", "hello"), ("help", "help"), ("abc", "abc"), (None, "helo")], "title string, t string")
+    assert {kind for _, kind in fuzzy.hashed_variants(queries, "q", 2).dtypes} == {"bigint"}
+    want = [("HELO", "Hello", 1), ("Helo", "Hello", 1), ("a", "abc", 2)]
+    for bits in (fuzzy.HASH_BITS, 0):  # with no bits, all texts share one hash
+        monkeypatch.setattr(fuzzy, "HASH_BITS", bits)
+        assert sorted(map(tuple, fuzzy.nearest_within(queries, "song", "q", targets, "title", "t", 2).collect())) == want

@@ -11,8 +11,10 @@ number of partitions (adaptive execution would otherwise merge the small
 distinct set into one task before this expansion). The planner sizes an
 ``explode`` by its input, so it would take the variant sets for broadcast
 candidates; the variant join is therefore hinted to a sort-merge join, which
-also lets adaptive execution split hot variants. Only keys travel through
-that join; the strings are attached to the distinct candidate pairs after.
+also lets adaptive execution split hot variants. Only short hashes of the
+variant and of the string travel through that join. Texts that share a hash by
+chance only add candidates; the strings are attached to the distinct candidate
+pairs after, and compared.
 """
 
 from __future__ import annotations
@@ -20,6 +22,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Bits of the hashes that are shuffled: a billion variants on each side give about a million chance matches.
+HASH_BITS = 40
+
+
+def short_hash(text: str):
+    return F.xxhash64(text).bitwiseAND(F.lit((1 << HASH_BITS) - 1))
+
 
 def _two_deletions(df: DataFrame, text: str) -> DataFrame:
     """Rows of ``df`` with ``_v``: the text with up to two characters deleted.
@@ -59,6 +68,13 @@ def deletion_variants(df: DataFrame, text: str, k: int) -> DataFrame:
     raise ValueError("edit distance bound must be 1 or 2")
 
 
+def hashed_variants(df: DataFrame, text: str, k: int) -> DataFrame:
+    """``_v``, the hash of each variant of ``text``, with ``_id``, the hash of the text."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.select(text, short_hash(text).alias("_id")).repartition(parts, text)
+    return deletion_variants(spread, text, k).select(short_hash("_v").alias("_v"), "_id")
+
+
 def nearest_within(queries: DataFrame, q_key: str, q_norm: str, targets: DataFrame, t_key: str, t_norm: str,
                    max_distance: int) -> DataFrame:
     """For each query, the target at the smallest edit distance between
@@ -66,16 +82,16 @@ def nearest_within(queries: DataFrame, q_key: str, q_norm: str, targets: DataFra
 
     Returns q_key, t_key and ``distance`` for queries with a match.
     """
-    spark = queries.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    q = queries.select(q_key, q_norm).repartition(parts, q_key)
-    t = targets.select(t_key, t_norm).repartition(parts, t_key)
-    qv = deletion_variants(q, q_norm, max_distance).select(q_key, "_v")
-    tv = deletion_variants(t, t_norm, max_distance).select(t_key, "_v")
-    keys = qv.join(tv.hint("merge"), "_v").select(q_key, t_key).distinct()
-    pairs = keys.join(queries.select(q_key, q_norm), q_key).join(targets.select(t_key, t_norm), t_key)
-    near = (pairs.where(F.abs(F.length(q_norm) - F.length(t_norm)) <= max_distance)
-            .withColumn("distance", F.levenshtein(F.col(q_norm), F.col(t_norm), max_distance))
+    q = queries.select(F.col(q_norm).alias("_q")).distinct()
+    # Targets with one normal form are equally far from everything, so the smallest stands for all.
+    t = targets.where(F.col(t_key).isNotNull()).groupBy(F.col(t_norm).alias("_t")).agg(F.min(t_key).alias(t_key))
+    keys = (hashed_variants(q, "_q", max_distance).withColumnRenamed("_id", "_qid")
+            .join(hashed_variants(t, "_t", max_distance).withColumnRenamed("_id", "_tid").hint("merge"), "_v")
+            .select("_qid", "_tid").distinct())
+    pairs = keys.join(q.withColumn("_qid", short_hash("_q")), "_qid").join(t.withColumn("_tid", short_hash("_t")), "_tid")
+    near = (pairs.where(F.abs(F.length("_q") - F.length("_t")) <= max_distance)
+            .withColumn("distance", F.levenshtein(F.col("_q"), F.col("_t"), max_distance))
             .where((F.col("distance") >= 0) & (F.col("distance") <= max_distance)))
-    best = near.groupBy(q_key).agg(F.min(F.struct("distance", t_key)).alias("_b"))
-    return best.select(q_key, F.col(f"_b.{t_key}").alias(t_key), F.col("_b.distance").cast("int").alias("distance"))
+    best = near.groupBy("_q").agg(F.min(F.struct("distance", t_key)).alias("_b"))
+    return (queries.join(best, F.col(q_norm) == F.col("_q")).groupBy(q_key).agg(F.min("_b").alias("_b"))
+            .select(q_key, F.col(f"_b.{t_key}").alias(t_key), F.col("_b.distance").cast("int").alias("distance")))
